@@ -21,12 +21,15 @@ def _finite(c: Column) -> Column:
 
 
 def in_box(lat: str | Column, lon: str | Column, box: BoundingBox = CITY_BOX) -> Column:
-    """True when the point lies in the box, edges included; null or NaN is false."""
+    """True when the point lies in the box, edges included.
+
+    A plain conjunction of range tests, so Parquet scans receive it as
+    pushed filters.  Null coordinates give null (a filter drops the row);
+    Spark orders NaN above every number, so NaN fails the upper bound.
+    """
     lat, lon = _col(lat), _col(lon)
-    inside = (_finite(lat) & _finite(lon)
-              & (lat >= F.lit(box.lat_min)) & (lat <= F.lit(box.lat_max))
-              & (lon >= F.lit(box.lon_min)) & (lon <= F.lit(box.lon_max)))
-    return F.coalesce(inside, F.lit(False))
+    return ((lat >= F.lit(box.lat_min)) & (lat <= F.lit(box.lat_max))
+            & (lon >= F.lit(box.lon_min)) & (lon <= F.lit(box.lon_max)))
 
 
 def grid_row(lat: str | Column, grid: Grid = CITY_GRID) -> Column:

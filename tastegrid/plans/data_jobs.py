@@ -49,7 +49,7 @@ def load_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per whole-star bucket; also written as key-sorted bucket<TAB>n lines."""
     ctx = _ctx(spark, data_dir)
-    hist = ctx.cut(users.rating_histogram(users.load_user_records(ctx.user_lines)))
+    hist = ctx.reuse(users.rating_histogram(users.load_user_records(ctx.user_lines)))
     text.write_key_value(hist, "bucket", "n", _export_dir(ctx, "user_rating_histogram"))
     return hist
 
@@ -58,7 +58,7 @@ def user_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews per business over all reviews; also written as business_id<TAB>n."""
     ctx = _ctx(spark, data_dir)
-    counts = ctx.cut(likes.distinct_reviews(ctx.reviews, ("review_id", "business_id"))
+    counts = ctx.reuse(likes.distinct_reviews(ctx.reviews, ("review_id", "business_id"))
                      .groupBy("business_id").agg(F.count(F.lit(1)).alias("n")))
     text.write_key_value(counts, "business_id", "n", _export_dir(ctx, "reviews_per_business"))
     return counts
@@ -85,7 +85,7 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = (F.when(F.col("stars").isNull(), F.lit("null_stars"))
               .when(~F.col("stars").between(1, 5), F.lit("stars_out_of_range"))
               .when(F.col("known").isNull(), F.lit("unknown_business")))
-    tagged = ctx.cut(tagged.withColumn("reason", reason))
+    tagged = ctx.reuse(tagged.withColumn("reason", reason))
     ctx.store.save("rejected_reviews", tagged.where(F.col("reason").isNotNull())
                    .select("review_id", "user_id", "business_id", "stars", "date", "reason"), run)
     clean = tagged.where(F.col("reason").isNull()).select(
@@ -98,7 +98,7 @@ def user_business_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewer's sorted distinct business ids; also written as user_id<TAB>ids."""
     ctx = _ctx(spark, data_dir)
     pairs = ctx.reviews.select("user_id", "business_id").distinct()
-    lists = ctx.cut(pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("business_id")).alias("business_ids"))
+    lists = ctx.reuse(pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("business_id")).alias("business_ids"))
                     .withColumn("n_businesses", F.size("business_ids").cast("int")))
     text.write_key_value(lists, "user_id", F.array_join("business_ids", ","),
                          _export_dir(ctx, "user_business_lists"))
@@ -140,7 +140,7 @@ def business_flag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_flag_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses with at least two amenity flags, labelled; also written as name<TAB>label."""
     ctx = _ctx(spark, data_dir)
-    labelled = ctx.cut(ctx.businesses.where(F.size(true_flags()) >= 2)
+    labelled = ctx.reuse(ctx.businesses.where(F.size(true_flags()) >= 2)
                        .select("business_id", "name", F.lit(RECOMMEND_LABEL).alias("label")))
     path = _export_dir(ctx, "recommend_flag_labels")
     labelled.select(F.concat_ws("\t", "name", "label").alias("value")).write.mode("errorifexists").text(path)
@@ -151,10 +151,9 @@ def recommend_flag_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each stage of the recommendation flow."""
     ctx = _ctx(spark, data_dir)
-    run = new_run_id()
     stages = refresh_plan.stage_counts(ctx)
-    keys = ctx.cut(ctx.area_keys)
-    area_reviews = ctx.cut(likes.in_area_reviews(ctx.reviews, keys))
+    keys = ctx.reuse(ctx.area_keys)
+    area_reviews = ctx.reuse(likes.in_area_reviews(ctx.reviews, keys))
     lk = area_reviews.where(F.col("stars") > ctx.like_above)
     per_user = lk.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     user_row = per_user.agg(
@@ -163,9 +162,10 @@ def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("n") > ctx.more_than, F.col("n"))), F.lit(0)).alias("active_likes"))
     review_row = area_reviews.agg(F.count(F.lit(1)).alias("area_reviews"),
                                   F.count(F.when(F.col("stars") > ctx.like_above, 1)).alias("likes"))
-    recs = refresh_plan.refresh(ctx, run)
-    clean = ctx.store.load("clean_posts")
-    counts = ctx.store.load("cell_hour_counts")
+    from tastegrid.plans.jobs import adjusted_lists
+    recs, _ = adjusted_lists(ctx)
+    clean = ctx.clean_posts
+    counts = ctx.hour_counts
     other = (review_row.join(user_row, how="inner")
              .join(clean.agg(F.count(F.lit(1)).alias("clean_posts")), how="inner")
              .join(counts.where(F.col("hour") == ctx.hour).agg(F.count(F.lit(1)).alias("cells_at_hour")), how="inner")
@@ -213,7 +213,7 @@ def tuple_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export cells, vectors and hour counts as tuple text, parse them back and join."""
     ctx = _ctx(spark, data_dir)
     base = _export_dir(ctx, "tuple_text")
-    keys, vectors, counts = ctx.cut(ctx.area_keys), ctx.cut(ctx.vectors), ctx.cut(ctx.hour_counts)
+    keys, vectors, counts = ctx.reuse(ctx.area_keys), ctx.reuse(ctx.vectors), ctx.reuse(ctx.hour_counts)
     text.write_lines(text.format_id_cell(keys), f"{base}/cells")
     text.write_lines(text.format_id_vector(vectors), f"{base}/vectors")
     text.write_lines(text.format_hour_cell_count(counts), f"{base}/hour_counts")

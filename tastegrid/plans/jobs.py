@@ -110,7 +110,7 @@ def users_with_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_user_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    lk = ctx.cut(ctx.likes)
+    lk = ctx.reuse(ctx.likes)
     return likes.active_user_likes(lk, likes.active_users(lk, ctx.more_than)) \
         .select("review_id", "user_id", "business_id")
 
@@ -132,7 +132,7 @@ def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save in-area likes and active users' profiles; return the profiles."""
     ctx = _ctx(spark, data_dir)
     run = new_run_id()
-    keys, vectors = ctx.cut(ctx.area_keys), ctx.cut(ctx.vectors)
+    keys, vectors = ctx.reuse(ctx.area_keys), ctx.reuse(ctx.vectors)
     _, saved = refresh_plan.build_profiles(ctx, keys, vectors, run)
     return saved.select("user_id", "n_likes", "profile")
 
@@ -213,10 +213,10 @@ def cell_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- ranking
 def _scoring_inputs(ctx: RecommenderData):
     """Checkpointed (users, vectors, keys) plus their row counts for block sizing."""
-    keys = ctx.cut(ctx.area_keys)
-    vectors = ctx.cut(ctx.vectors)
+    keys = ctx.reuse(ctx.area_keys)
+    vectors = ctx.reuse(ctx.vectors)
     sums = profiles.user_vector_sums(likes.in_area_likes(ctx.reviews, keys, ctx.like_above), vectors)
-    users = ctx.cut(profiles.active_sums(sums, ctx.more_than))
+    users = ctx.reuse(profiles.active_sums(sums, ctx.more_than))
     return users, vectors, keys, users.count(), vectors.count()
 
 
@@ -235,8 +235,21 @@ def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: rebuild the study-area tables and replace the recommendation table."""
-    return refresh_plan.refresh(_ctx(spark, data_dir))
+    """Flagship: every active user's 200 best in-area restaurants after the crowding penalty.
+
+    The result replaces the saved recommendation table; intermediate tables
+    stay in memory (see ``refresh_recommendations`` to save them all).
+    """
+    ctx = _ctx(spark, data_dir)
+    recs, _ = adjusted_lists(ctx)
+    return ctx.store.save("recommendations", recs)
+
+
+def adjusted_lists(ctx: RecommenderData):
+    """(crowding-adjusted lists, area keys) computed without saving intermediates."""
+    users, vectors, keys, nu, ni = _scoring_inputs(ctx)
+    cands = ranking.candidates_with_counts(vectors, keys, ranking.single_hour_counts(ctx.at_hour), 1)
+    return ranking.recommend_adjusted(users, cands, ctx.k, ctx.divisor, nu, ni), keys
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str, more_than: int = config.MORE_THAN,
@@ -260,14 +273,13 @@ def recommend_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_for_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-area restaurant ranked for each supplied preference profile."""
     ctx = _ctx(spark, data_dir)
-    return ranking.rank_for_profile(ctx.probe_profiles, ctx.cut(ctx.vectors))
+    return ranking.rank_for_profile(ctx.probe_profiles, ctx.reuse(ctx.vectors))
 
 
 def item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per in-area restaurant: how many lists include it, its best rank and mean score."""
     ctx = _ctx(spark, data_dir)
-    recs = refresh_plan.refresh(ctx)
-    keys = ctx.store.load("area_keys")
+    recs, keys = adjusted_lists(ctx)
     agg = recs.groupBy("business_id").agg(F.count(F.lit(1)).alias("users"), F.min("rank").alias("best_rank"),
                                           F.avg("score").alias("mean_score"))
     return keys.join(agg, "business_id", "left").select(
@@ -301,14 +313,14 @@ def _holdout(ctx: RecommenderData):
     Users are chosen on all their likes before the split; profiles use train
     likes only.
     """
-    keys = ctx.cut(ctx.area_keys)
-    vectors = ctx.cut(ctx.vectors)
+    keys = ctx.reuse(ctx.area_keys)
+    vectors = ctx.reuse(ctx.vectors)
     lk = likes.in_area_likes(ctx.reviews, keys, ctx.like_above)
     active = likes.active_users(lk, ctx.more_than)
-    split = ctx.cut(evaluation.holdout_split(likes.active_user_likes(lk, active))
+    split = ctx.reuse(evaluation.holdout_split(likes.active_user_likes(lk, active))
                     .select("review_id", "user_id", "business_id", "side"))
     train = split.where(F.col("side") == "train")
-    sums = ctx.cut(profiles.user_vector_sums(train, vectors))
+    sums = ctx.reuse(profiles.user_vector_sums(train, vectors))
     return split, sums, vectors, keys
 
 
@@ -439,10 +451,8 @@ def approx_recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     The blocked scorer is already exact and cheap (one matrix product per
     block), so this returns exact lists, which satisfy any overlap bound.
     """
-    ctx = _ctx(spark, data_dir)
-    users, vectors, keys, nu, ni = _scoring_inputs(ctx)
-    cands = ranking.candidates_with_counts(vectors, keys, ranking.single_hour_counts(ctx.at_hour), 1)
-    return ranking.recommend_adjusted(users, cands, ctx.k, ctx.divisor, nu, ni)
+    recs, _ = adjusted_lists(_ctx(spark, data_dir))
+    return recs
 
 
 # -------------------------------------------------------------- incremental

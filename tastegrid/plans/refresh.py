@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators import activity, area, items, likes, profiles, ranking
+from tastegrid.config import RESTAURANT_CATEGORY
+from tastegrid.functions.geo import grid_cell, in_box
+from tastegrid.operators import activity, items, likes, profiles, ranking
 from tastegrid.plans.context import RecommenderData
 from tastegrid.sources.store import new_run_id
 
@@ -20,8 +22,7 @@ from tastegrid.sources.store import new_run_id
 def stage_counts(ctx: RecommenderData) -> DataFrame:
     """Rows left after the category, box and grid stages, counted in one pass."""
     b = ctx.businesses
-    is_rest = F.coalesce(F.array_contains("categories", F.lit("Restaurants")), F.lit(False))
-    from tastegrid.functions.geo import grid_cell, in_box
+    is_rest = F.coalesce(F.array_contains("categories", F.lit(RESTAURANT_CATEGORY)), F.lit(False))
     in_b = is_rest & in_box("latitude", "longitude", ctx.box)
     on_grid = in_b & (grid_cell("latitude", "longitude", ctx.grid) >= 0)
     row = b.agg(F.count(F.lit(1)).alias("businesses"),
