@@ -89,4 +89,4 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
     assert "BatchEvalPython" not in plan
     assert "FlatMapCoGroupsInPandas" in plan
     scan = jobs.businesses_in_box(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(latitude,35.0)" in scan and "LessThanOrEqual(longitude,-114.0)" in scan
+    assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), GreaterThanOrEqual(latitude,35.0)" in scan
