@@ -62,5 +62,5 @@ BROADCAST_VECTOR_ROWS = 250_000
 
 # Block sizes for all-pairs scoring: a task scores at most this many users
 # against this many items.
-USERS_PER_BLOCK = 2048
+USERS_PER_BLOCK = 8192
 ITEMS_PER_BLOCK = 16384

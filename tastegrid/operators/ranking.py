@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.config import DIVISOR, TOP_K
 from tastegrid.functions.features import N_SLOTS
 from tastegrid.operators.scoring import Variant, all_pair_dots, top_k_items
+from tastegrid.operators.ordering import ordered_positions
 
 
 def candidates_with_counts(vectors: DataFrame, area_keys: DataFrame, counts_by_cell: DataFrame,
@@ -71,17 +72,20 @@ def score_all_pairs(users: DataFrame, vectors: DataFrame,
     return dots.select("user_id", "business_id", (F.col("dot") / F.col("n")).alias("score"))
 
 
-def rank_for_profile(probes: DataFrame, vectors: DataFrame, tolerance_digits: int = 9) -> DataFrame:
+def rank_for_profile(probes: DataFrame, vectors: DataFrame, checkpoint, tolerance_digits: int = 9) -> DataFrame:
     """(profile_id, business_id, score, rank): every item ranked for each supplied profile.
 
     Weights beyond the 78 slots are ignored and missing ones count 0.  Scores
     equal to ``tolerance_digits`` decimals tie and fall back to business_id.
+    Ranks come from a range-partitioned ordering, so a profile's items are
+    never gathered into one task.
     """
     users = probes.select(F.col("profile_id").cast("string").alias("user_id"),
                           F.col("weights"), F.lit(1).cast("long").alias("n"))
     dots = all_pair_dots(users, vectors, "weights", N_SLOTS)
     scored = dots.select(F.col("user_id").cast("long").alias("profile_id"), "business_id",
-                         F.col("dot").alias("score"))
-    w = Window.partitionBy("profile_id").orderBy(F.round("score", tolerance_digits).desc(),
-                                                 F.col("business_id").asc())
-    return scored.withColumn("rank", F.row_number().over(w).cast("int"))
+                         F.col("dot").alias("score"),
+                         F.round("dot", tolerance_digits).alias("rounded"))
+    ranked = ordered_positions(scored, ["profile_id"], [F.col("rounded").desc(), F.col("business_id").asc()],
+                               checkpoint)
+    return ranked.select("profile_id", "business_id", "score", F.col("position").cast("int").alias("rank"))

@@ -50,21 +50,26 @@ PAIRS_SCHEMA = "user_id string, business_id string, dot double, n long"
 
 
 def _matrix(values, width: int, dtype) -> np.ndarray:
-    """Stack array cells into a dense matrix, zero-padding or truncating to ``width``."""
+    """Stack array cells into a dense matrix, zero-padding or truncating to ``width``.
+
+    Null arrays and null elements (NaN after the Arrow transfer) count as 0.
+    """
     if len(values) and all(v is not None and len(v) == width for v in values):
         try:
-            return np.stack(values).astype(dtype)
+            out = np.stack(values).astype(np.float64)
+            out[np.isnan(out)] = 0
+            return out.astype(dtype)
         except (TypeError, ValueError):
             pass
-    out = np.zeros((len(values), width), dtype=dtype)
+    out = np.zeros((len(values), width), dtype=np.float64)
     for i, v in enumerate(values):
         if v is None:
             continue
-        arr = np.asarray([0 if x is None else x for x in v], dtype=dtype) if any(
-            x is None for x in v) else np.asarray(v, dtype=dtype)
+        arr = np.asarray([np.nan if x is None else x for x in v], dtype=np.float64)
         m = min(width, arr.shape[0])
         out[i, :m] = arr[:m]
-    return out
+    out[np.isnan(out)] = 0
+    return out.astype(dtype)
 
 
 def _sorted_items(items: pd.DataFrame) -> pd.DataFrame:
@@ -95,10 +100,14 @@ def _topk_block_fn(k: int, variants: tuple[Variant, ...], width: int, with_count
                  + int(n.max(initial=0)) * (int(np.abs(C).max(initial=0)) if C is not None else 0))
         composite_ok = (bound + 1) * ni < 2 ** 62
         chunk = max(1, 4_000_000 // ni)
+        # Float64 products go through BLAS and stay exact: every partial sum is
+        # an integer far below 2**53.
+        Vf = V.astype(np.float64).T
+        Sf = S.astype(np.float64)
         parts = []
         for start in range(0, len(uids), chunk):
             stop = min(len(uids), start + chunk)
-            D = S[start:stop] @ V.T
+            D = np.rint(Sf[start:stop] @ Vf).astype(np.int64)
             for var in variants:
                 if var.divisor == 0 or C is None or var.count_index is None:
                     key = D if var.divisor == 0 else var.divisor * D

@@ -273,7 +273,7 @@ def recommend_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_for_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-area restaurant ranked for each supplied preference profile."""
     ctx = _ctx(spark, data_dir)
-    return ranking.rank_for_profile(ctx.probe_profiles, ctx.reuse(ctx.vectors))
+    return ranking.rank_for_profile(ctx.probe_profiles, ctx.reuse(ctx.vectors), ctx.cut)
 
 
 def item_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ anchored regular expressions and reject lines that do not fit, never guessing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.operators.ordering import ordered_positions
+
 _ID = r"([^,()\s]+)"
 _INT = r"(-?\d+)"
 
@@ -88,18 +90,6 @@ def write_key_value(df: DataFrame, key: str, value: str | Column, path: str) ->
 
 
 def number_lines(lines: DataFrame, order: str, checkpoint) -> DataFrame:
-    """Adds ``line_no`` (1-based) in ``order`` without pulling rows into one task.
-
-    Rows are range-partitioned and sorted, each partition's row count is
-    taken (one small row per partition), and a running sum of those counts
-    gives every partition its offset.  ``checkpoint`` pins the partitioning
-    so both passes see the same partitions.
-    """
-    ranged = checkpoint(lines.repartitionByRange(order).sortWithinPartitions(order)
-                        .withColumn("pid", F.spark_partition_id()))
-    sizes = ranged.groupBy("pid").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.withColumn("offset", F.sum("size").over(Window.orderBy("pid")) - F.col("size"))
-    local = F.row_number().over(Window.partitionBy("pid").orderBy(order))
-    numbered = ranged.withColumn("local", local).join(F.broadcast(offsets.select("pid", "offset")), "pid")
-    return numbered.withColumn("line_no", (F.col("offset") + F.col("local")).cast("long")) \
-        .drop("pid", "local", "offset")
+    """Adds ``line_no`` (1-based) in ``order`` without pulling rows into one task."""
+    numbered = ordered_positions(lines, [], [F.col(order).asc()], checkpoint)
+    return numbered.withColumnRenamed("position", "line_no")

@@ -143,3 +143,22 @@ def test_user_lines_are_typed_and_quarantined(spark):
     fields = users.user_line_fields(df).collect()
     assert len(fields) == len(lines)
     assert [f.user_id for f in fields] == ["a", "b", None, None, None, None, "a"]
+
+
+def test_rank_for_profile_matches_brute_force(spark):
+    from tastegrid.operators.ranking import rank_for_profile
+    vecs = [("b%02d" % i, [(i >> j) & 1 for j in range(78)]) for i in range(24)]
+    weights = {1: [0.0] * 78, 2: [0.1, 0.2, 0.3, 0.3] + [None] * 3, 3: [0.5] * 80}
+    probes = spark.createDataFrame([(k, f"p{k}", w) for k, w in weights.items()],
+                                   "profile_id bigint, label string, weights array<double>")
+    vectors = spark.createDataFrame(vecs, "business_id string, vector array<int>")
+    got = {(r.profile_id, r.business_id): (r.score, r.rank)
+           for r in rank_for_profile(probes, vectors, lambda d: d.checkpoint(eager=True)).collect()}
+    for pid, w in weights.items():
+        w = [0.0 if x is None else x for x in w[:78]]
+        scores = {b: sum(a * v for a, v in zip(w, vec)) for b, vec in vecs}
+        for b, sc in scores.items():
+            better = sum(1 for o, so in scores.items()
+                         if so > sc + 1e-9 or (abs(so - sc) <= 1e-9 and o < b))
+            assert got[(pid, b)][1] == better + 1
+            assert math.isclose(got[(pid, b)][0], sc, abs_tol=1e-9)
