@@ -1,5 +1,7 @@
 """Job-level laws on the raw tables: reruns, increments, invariants and plan shape."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from tastegrid.operators import ranking
@@ -90,3 +92,36 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
     assert "FlatMapCoGroupsInPandas" in plan
     scan = jobs.businesses_in_box(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), GreaterThanOrEqual(latitude,35.0)" in scan
+
+
+def test_estimates_stay_within_their_bounds(spark, sf001):
+    exact_users = jobs.users_with_likes(spark, sf001).count()
+    est = jobs.approx_users_with_like(spark, sf001).collect()[0]
+    assert abs(est.users - exact_users) <= 0.05 * exact_users
+    assert est.likes == jobs.in_area_likes(spark, sf001).count()
+
+    exact = {r.business_id: r.n for r in RecommenderData(spark, sf001).reviews
+             .groupBy("business_id").agg(F.countDistinct("user_id").alias("n")).collect()}
+    approx = {r.business_id: r.reviewers for r in jobs.approx_reviewers_per_business(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for b, n in exact.items():
+        assert approx[b] == n if n < 100 else abs(approx[b] - n) <= 0.05 * n
+
+    from tastegrid.operators import users
+    values = sorted(r.average_stars for r in users.load_user_records(RecommenderData(spark, sf001).user_lines)
+                    .where(F.col("average_stars").isNotNull()).collect())
+    size = len(values)
+    prev = None
+    for r in jobs.approx_rating_quantiles(spark, sf001).orderBy("q").collect():
+        target = math.ceil(r.q * size)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
+        assert ranks and min(abs(x - target) for x in ranks) <= max(1, 0.01 * size)
+        assert prev is None or r.value >= prev
+        prev = r.value
+
+
+def test_approximate_lists_hold_exact_scores(spark, sf001):
+    exact = {(r.user_id, r.business_id): r.score for r in jobs.recommend_adjusted(spark, sf001).collect()}
+    approx = jobs.approx_recommend_top_k(spark, sf001).collect()
+    assert all(math.isclose(exact[(r.user_id, r.business_id)], r.score, abs_tol=1e-9) for r in approx)
+    assert len(approx) == len(exact)
