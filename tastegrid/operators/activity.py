@@ -22,10 +22,11 @@ def parsed_posts(raw: DataFrame) -> DataFrame:
 def clean_geo_posts(raw: DataFrame) -> DataFrame:
     """(post_id, ts, latitude, longitude): valid posts, each post_id once.
 
-    A re-delivered post is an identical copy, so keeping any one is exact.
+    A re-delivered post is an identical copy, so ``distinct`` over the
+    kept columns leaves each post once (as a hash aggregation).
     """
     valid = parsed_posts(raw).where(F.col("ts").isNotNull() & F.col("has_point"))
-    return valid.select("post_id", "ts", "latitude", "longitude").dropDuplicates(["post_id"])
+    return valid.select("post_id", "ts", "latitude", "longitude").distinct()
 
 
 def rejected_posts(raw: DataFrame) -> DataFrame:

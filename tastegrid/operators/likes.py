@@ -12,10 +12,12 @@ from tastegrid.operators.joins import semi_join, small_side
 def distinct_reviews(reviews: DataFrame, columns=("review_id", "user_id", "business_id", "stars")) -> DataFrame:
     """One row per review_id.  Repeated rows are identical copies, so any one is kept.
 
-    Columns are pruned before the shuffle, and the deduplication aggregates
-    map-side first.
+    Columns are pruned before the shuffle.  Because copies are identical, a
+    plain ``distinct`` over the pruned columns keeps one row per review_id and
+    runs as a hash aggregation with a map-side step, where deduplicating on
+    the id alone would need a sort-based ``first`` per column.
     """
-    return reviews.select(*columns).dropDuplicates(["review_id"])
+    return reviews.select(*columns).distinct()
 
 
 def positive_ratings(reviews: DataFrame, above: int = LIKE_ABOVE) -> DataFrame:
