@@ -13,7 +13,7 @@ from tastegrid.functions.flags import RECOMMEND_LABEL, true_flags
 from tastegrid.functions.geo import grid_cell
 from tastegrid.functions.posts import parse_created_at, point_valid, latitude, longitude, utc_date
 from tastegrid.config import BROADCAST_KEY_ROWS
-from tastegrid.operators import activity, likes, users
+from tastegrid.operators import likes, users
 from tastegrid.operators.joins import small_side
 from tastegrid.plans import refresh as refresh_plan
 from tastegrid.plans.context import RecommenderData
