@@ -8,13 +8,14 @@ and return the saved rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegrid import config
 from tastegrid.functions.features import N_SLOTS
 from tastegrid.functions.geo import grid_cell
 from tastegrid.operators import activity, area, evaluation, items, likes, profiles, ranking
+from tastegrid.operators.joins import small_side
 from tastegrid.operators.scoring import Variant, top_k_items
 from tastegrid.plans import refresh as refresh_plan
 from tastegrid.plans.context import RecommenderData
@@ -145,9 +146,24 @@ def active_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.agg(F.array(*per).alias("a")).select(F.explode("a").alias("r")).select("r.*")
 
 
+def user_home_cells(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Where each liking user's likes fall on the grid: likes per cell, share and rank.
+
+    Per user, cells are ranked by likes (ties by cell) and the first ``top``
+    kept; a user has at most 100 cells, so the per-user window is bounded.
+    """
+    ctx = _ctx(spark, data_dir)
+    located = ctx.likes.join(small_side(ctx.area_keys, config.BROADCAST_KEY_ROWS), "business_id")
+    per_cell = located.groupBy("user_id", "cell").agg(F.count(F.lit(1)).alias("likes"))
+    w_all = Window.partitionBy("user_id")
+    w_rank = Window.partitionBy("user_id").orderBy(F.col("likes").desc(), F.col("cell").asc())
+    ranked = (per_cell.withColumn("share", F.col("likes") / F.sum("likes").over(w_all))
+              .withColumn("rank", F.row_number().over(w_rank).cast("int")))
+    return ranked.where(F.col("rank") <= top).select("user_id", "rank", "cell", "likes", "share")
+
+
 def popular_in_area_items(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The k in-area restaurants with most likes; restaurants without likes rank last."""
-    from pyspark.sql import Window
     ctx = _ctx(spark, data_dir)
     per = ctx.likes.groupBy("business_id").agg(F.count(F.lit(1)).alias("likes"),
                                                F.countDistinct("user_id").alias("likers"))

@@ -125,3 +125,13 @@ def test_approximate_lists_hold_exact_scores(spark, sf001):
     approx = jobs.approx_recommend_top_k(spark, sf001).collect()
     assert all(math.isclose(exact[(r.user_id, r.business_id)], r.score, abs_tol=1e-9) for r in approx)
     assert len(approx) == len(exact)
+
+
+def test_small_blocks_give_the_same_lists(spark, sf001):
+    from tastegrid.functions.features import N_SLOTS
+    from tastegrid.operators.scoring import Variant, top_k_items
+    ctx = RecommenderData(spark, sf001)
+    users, vectors = ctx.reuse(ctx.active_sums), ctx.reuse(ctx.vectors)
+    one = top_k_items(users, vectors, 200, [Variant(0, 0)], N_SLOTS)
+    many = top_k_items(users, vectors, 200, [Variant(0, 0)], N_SLOTS, users_per_block=2, items_per_block=7)
+    assert _rows(one) == _rows(many)
