@@ -1,15 +1,15 @@
 """Incremental maintenance: fold new batches into saved running tables.
 
 Each batch is merged by key into the saved table (adding to existing rows,
-inserting new ones) and then recorded in a ledger of applied batches, so
-reapplying a batch is a no-op.  The merged table is versioned by the table
-store and the ledger entry is written only after the new version is
-committed, so a merge stopped part way is simply redone on the next run.
+inserting new ones).  The batch name is kept in the commit marker of the
+version that applied it, so the applied batches are known from the table
+itself and reapplying a batch is a no-op.  A merge stopped part way commits
+nothing and is simply redone on the next run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.features import N_SLOTS
@@ -19,28 +19,6 @@ from tastegrid.plans.context import RecommenderData
 from tastegrid.sources.store import TableStore, new_run_id
 
 
-class BatchLedger:
-    """Applied batch names, one marker folder per batch under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def applied(self) -> dict[str, str]:
-        """Applied batch -> the note recorded with it."""
-        try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").text(self.path).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
-            raise
-        return dict(r[0].split("\t", 1) for r in rows)
-
-    def record(self, batch: str, note: str = "") -> None:
-        marker = self.spark.createDataFrame([(f"{batch}\t{note}",)], "value string").coalesce(1)
-        marker.write.mode("errorifexists").text(f"{self.path}/{batch}-{new_run_id()}")
-
-
 def merge_sums(current: DataFrame | None, delta: DataFrame, width: int = N_SLOTS) -> DataFrame:
     """Upsert (user_id, sums, n) rows: matching users add up, new users are inserted."""
     if current is None:
@@ -67,7 +45,6 @@ def upsert_profile_sums(ctx: RecommenderData, table: str = "incremental_user_sum
     a full rebuild of the sums.
     """
     store: TableStore = ctx.store
-    ledger = BatchLedger(ctx.spark, f"{store.root}/{table}/_batches")
     keys, vectors = ctx.cut(ctx.area_keys), ctx.cut(ctx.vectors)
     year = F.coalesce(F.substring("date", 1, 4), F.lit("undated"))
     batch_of = ctx.reviews.select("review_id", year.alias("batch")).dropDuplicates(["review_id"])
@@ -75,14 +52,13 @@ def upsert_profile_sums(ctx: RecommenderData, table: str = "incremental_user_sum
         likes.in_area_likes(ctx.reviews, keys, ctx.like_above).join(batch_of, "review_id"), vectors))
     batches = sorted(r[0] for r in dated.select("batch").distinct().collect())
     batches = [b for b in batches if b != "undated"] + [b for b in batches if b == "undated"]
-    done = ledger.applied()
-    current = store.load(table) if done and store.exists(table) else None
+    done = set(store.notes(table))
+    current = store.load(table) if done else None
     for batch in batches:
         if batch in done:
             continue
         delta = profiles.vector_sums(dated.where(F.col("batch") == batch))
-        current = store.save(table, merge_sums(current, delta))
-        ledger.record(batch)
+        current = store.save(table, merge_sums(current, delta), note=batch)
     return current if current is not None else store.load(table)
 
 
@@ -93,12 +69,12 @@ def merge_daily_counts(ctx: RecommenderData, table: str = "running_hour_counts")
     already merged, so no post is ever counted twice.
     """
     store: TableStore = ctx.store
-    ledger = BatchLedger(ctx.spark, f"{store.root}/{table}/_days")
     seen_root = f"{store.root}/{table}/_post_ids"
     clean = ctx.cut(ctx.clean_posts.withColumn("day", utc_date("ts").cast("string")))
     days = sorted(r[0] for r in clean.select("day").distinct().collect())
-    done = ledger.applied()
-    current = store.load(table) if done and store.exists(table) else None
+    # Each note is "<day> <folder of that day's merged post ids>".
+    done = dict(n.split(" ", 1) for n in store.notes(table))
+    current = store.load(table) if done else None
     seen_folders = [done[d] for d in sorted(done)]
     for day in days:
         if day in done:
@@ -106,9 +82,9 @@ def merge_daily_counts(ctx: RecommenderData, table: str = "running_hour_counts")
         todays = clean.where(F.col("day") == day)
         if seen_folders:
             todays = todays.join(ctx.spark.read.parquet(*seen_folders), "post_id", "left_anti")
-        current = store.save(table, merge_counts(current, activity.cell_hour_counts(todays, ctx.grid)))
         folder = f"{seen_root}/{day}-{new_run_id()}"
         todays.select("post_id").write.mode("errorifexists").parquet(folder)
-        ledger.record(day, folder)
+        current = store.save(table, merge_counts(current, activity.cell_hour_counts(todays, ctx.grid)),
+                             note=f"{day} {folder}")
         seen_folders.append(folder)
     return current if current is not None else store.load(table)

@@ -12,7 +12,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def new_run_id() -> str:
@@ -36,31 +35,45 @@ class TableStore:
         return f"{self.root}/{name}/_commits"
 
     def save(self, name: str, df: DataFrame, run_id: str | None = None,
-             partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the saved rows."""
+             partition_by: list[str] | None = None, note: str = "") -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return the saved rows.
+
+        ``note`` is kept in the commit marker (for example the batch a merge
+        applied) and is listed by ``notes``.
+        """
         run_id = run_id or new_run_id()
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.data_path(name, run_id))
-        marker = self.spark.createDataFrame([(run_id,)], "value string").coalesce(1)
+        marker = self.spark.createDataFrame([(f"{run_id}\t{note}",)], "value string").coalesce(1)
         marker.write.mode("errorifexists").text(f"{self._commits(name)}/{run_id}")
         if run_id >= self._known.get(name, ""):
             self._known[name] = run_id
         return self.spark.read.parquet(self.data_path(name, run_id))
 
-    def current_run(self, name: str) -> str | None:
-        """Newest committed run id; a run committed by this object is known without a scan."""
-        if name in self._known:
-            return self._known[name]
+    def _markers(self, name: str) -> list[tuple[str, str]]:
+        """(run id, note) of every committed version, oldest first."""
         try:
-            markers = (self.spark.read.option("recursiveFileLookup", "true")
-                       .text(self._commits(name)))
+            rows = (self.spark.read.option("recursiveFileLookup", "true")
+                    .text(self._commits(name)).collect())
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
-        return markers.agg(F.max("value")).first()[0]
+        return sorted(tuple((r[0] + "\t").split("\t")[:2]) for r in rows)
+
+    def notes(self, name: str) -> list[str]:
+        return [note for _, note in self._markers(name)]
+
+    def current_run(self, name: str) -> str | None:
+        """Newest committed run id; a run committed by this object is known without a scan."""
+        if name in self._known:
+            return self._known[name]
+        markers = self._markers(name)
+        if markers:
+            self._known[name] = markers[-1][0]
+        return markers[-1][0] if markers else None
 
     def exists(self, name: str) -> bool:
         return self.current_run(name) is not None
