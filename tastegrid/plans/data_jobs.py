@@ -17,6 +17,7 @@ from tastegrid.operators import likes, users
 from tastegrid.operators.joins import small_side
 from tastegrid.plans import refresh as refresh_plan
 from tastegrid.plans.context import RecommenderData
+from tastegrid.plans.jobs import adjusted_lists
 from tastegrid.sources import text
 from tastegrid.sources.store import new_run_id
 
@@ -162,19 +163,25 @@ def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("n") > ctx.more_than, F.col("n"))), F.lit(0)).alias("active_likes"))
     review_row = area_reviews.agg(F.count(F.lit(1)).alias("area_reviews"),
                                   F.count(F.when(F.col("stars") > ctx.like_above, 1)).alias("likes"))
-    from tastegrid.plans.jobs import adjusted_lists
     recs, _ = adjusted_lists(ctx)
     clean = ctx.clean_posts
     counts = ctx.hour_counts
-    other = (review_row.join(user_row, how="inner")
-             .join(clean.agg(F.count(F.lit(1)).alias("clean_posts")), how="inner")
-             .join(counts.where(F.col("hour") == ctx.hour).agg(F.count(F.lit(1)).alias("cells_at_hour")), how="inner")
-             .join(recs.agg(F.count(F.lit(1)).alias("recommendations")), how="inner"))
-    names = ["area_reviews", "likes", "users_with_like", "active_users", "active_likes", "clean_posts",
-             "cells_at_hour", "recommendations"]
-    long = other.select(F.explode(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("long").alias("n"))
-                                            for n in names])).alias("s")).select("s.*")
-    return stages.unionByName(long)
+
+    def long(row: DataFrame, names: list[str]) -> DataFrame:
+        return row.select(F.explode(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("long").alias("n"))
+                                             for n in names])).alias("s")).select("s.*")
+
+    parts = [
+        long(review_row, ["area_reviews", "likes"]),
+        long(user_row, ["users_with_like", "active_users", "active_likes"]),
+        long(clean.agg(F.count(F.lit(1)).alias("clean_posts")), ["clean_posts"]),
+        long(counts.where(F.col("hour") == ctx.hour).agg(F.count(F.lit(1)).alias("cells_at_hour")), ["cells_at_hour"]),
+        long(recs.agg(F.count(F.lit(1)).alias("recommendations")), ["recommendations"]),
+    ]
+    out = stages
+    for part in parts:
+        out = out.unionByName(part)
+    return out
 
 
 def post_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
