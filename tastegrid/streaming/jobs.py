@@ -38,7 +38,8 @@ def live_cell_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post counts per hour window and cell, late posts up to two hours counted."""
     ctx = RecommenderData(spark, data_dir)
     base = _base(ctx, "cell_hour_windows")
-    sp.run_to_end(sp.start_window_counts(_feed(spark, data_dir), f"{base}/log", f"{base}/checkpoint"))
+    sp.run_to_end(sp.start_window_counts(_feed(spark, data_dir), f"{base}/log", f"{base}/checkpoint",
+                                         finished_path=f"{base}/finished"))
     return sp.current_window_counts(spark, f"{base}/log")
 
 

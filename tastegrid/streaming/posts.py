@@ -84,16 +84,23 @@ def windowed_cell_counts(posts: DataFrame, grid: Grid = CITY_GRID, allowed_laten
 
 
 def start_window_counts(posts: DataFrame, log_path: str, checkpoint: str, available_now: bool = True,
-                        grid: Grid = CITY_GRID):
+                        grid: Grid = CITY_GRID, finished_path: str | None = None,
+                        allowed_lateness_hours: int = 2):
     """Run the windowed counts, appending each batch's updated rows to ``log_path``.
 
     Every row carries its batch id; a batch replayed after a failure writes
-    the same rows again, which ``current_window_counts`` collapses.
+    the same rows again, which ``current_window_counts`` collapses.  With
+    ``finished_path``, windows whose state has closed (a post at least
+    ``allowed_lateness_hours`` past their end has been seen) are appended
+    there once, with their final count.
     """
-    counts = windowed_cell_counts(posts, grid)
+    counts = windowed_cell_counts(posts, grid, allowed_lateness_hours)
+    spark = posts.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
+        if finished_path:
+            append_finished_windows(spark, log_path, finished_path, allowed_lateness_hours)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
@@ -102,6 +109,28 @@ def start_window_counts(posts: DataFrame, log_path: str, checkpoint: str, availa
     return writer.start()
 
 
+def append_finished_windows(spark: SparkSession, log_path: str, finished_path: str,
+                            allowed_lateness_hours: int = 2) -> None:
+    """Append windows that can no longer change and are not yet in ``finished_path``.
+
+    A window is closed once the log holds a window ending at least
+    lateness + 1 hours after it, the same rule that drops its state.
+    """
+    latest = current_window_counts(spark, log_path)
+    newest = latest.agg(F.unix_micros(F.max("window_start"))).first()[0]
+    if newest is None:
+        return
+    horizon = F.timestamp_micros(F.lit(newest - (allowed_lateness_hours + 1) * HOUR_MICROS))
+    closed = latest.where(F.col("window_start") <= horizon)
+    try:
+        done = spark.read.parquet(finished_path).select("window_start", "cell")
+        closed = closed.join(done, ["window_start", "cell"], "left_anti")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    closed.write.mode("append").parquet(finished_path)
+
+
 def current_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
     """(window_start, cell, n): the latest count of every window in the update log."""
     log = spark.read.parquet(log_path)

@@ -73,9 +73,12 @@ def test_window_counts_survive_restarts(spark):
         write_file(feed, f"f{i}", batch)
         rows += batch
         stream = sp.read_post_stream(spark, feed, files_per_trigger=1)
-        sp.run_to_end(sp.start_window_counts(stream, f"{base}/log", f"{base}/ckpt"))
+        sp.run_to_end(sp.start_window_counts(stream, f"{base}/log", f"{base}/ckpt", finished_path=f"{base}/done"))
     got = {(r.window_start, r.cell): r.n for r in sp.current_window_counts(spark, f"{base}/log").collect()}
     assert got == dict(expected_windows(rows))
+    finished = [(r.window_start, r.cell, r.n) for r in spark.read.parquet(f"{base}/done").collect()]
+    newest = max(w for w, _ in got)
+    assert sorted(finished) == sorted((w, c, n) for (w, c), n in got.items() if w <= newest - timedelta(hours=3))
 
 
 def test_box_filter_and_archive_are_exactly_once(spark):
