@@ -6,6 +6,7 @@ from importlib import resources
 import pytest
 
 from tastegrid.plans import data_jobs, jobs
+from tastegrid.streaming import jobs as stream_jobs
 from tests.oracle import diff, duck, reference_sql
 
 NAMES = sorted(f.name[:-4] for f in resources.files("tastegrid.plans").joinpath("sql").iterdir()
@@ -13,7 +14,7 @@ NAMES = sorted(f.name[:-4] for f in resources.files("tastegrid.plans").joinpath(
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(data_jobs, name)
+    return getattr(jobs, name, None) or getattr(data_jobs, name, None) or getattr(stream_jobs, name)
 
 
 @pytest.fixture(scope="module")
