@@ -26,6 +26,6 @@ counts AS (
 )
 SELECT CAST(g.cell AS INTEGER) AS cell,
        (SELECT count(*) FROM area a WHERE a.cell = g.cell) AS restaurants,
-       coalesce((SELECT sum(n) FROM counts c WHERE c.cell = g.cell AND c.hour = 18), 0) AS posts,
-       coalesce((SELECT sum(n) FROM counts c WHERE c.cell = g.cell), 0) AS all_day_posts
+       CAST(coalesce((SELECT sum(n) FROM counts c WHERE c.cell = g.cell AND c.hour = 18), 0) AS BIGINT) AS posts,
+       CAST(coalesce((SELECT sum(n) FROM counts c WHERE c.cell = g.cell), 0) AS BIGINT) AS all_day_posts
 FROM range(0, 100) g(cell)
