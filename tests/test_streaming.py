@@ -99,3 +99,33 @@ def test_box_filter_and_archive_are_exactly_once(spark):
                                and r["created_at"] != "undefined"})
     reasons = sorted(r.reason for r in spark.read.parquet(f"{base}/bad").collect())
     assert reasons == ["bad_time", "no_point"]
+
+
+def test_live_lists_use_the_newest_hour(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tastegrid.operators import ranking
+    from tastegrid.plans.context import RecommenderData
+    from tastegrid.streaming.jobs import start_live_recommendations
+
+    ctx = RecommenderData(spark, sf001)
+    base = f"{shared_dir(spark)}/live-{new_run_id()}"
+    feed = f"{base}/feed"
+    os.makedirs(feed)
+    rows = []
+    for i, batch in enumerate(batches()):
+        write_file(feed, f"f{i}", batch)
+        rows += batch
+        stream = sp.read_post_stream(spark, feed, files_per_trigger=1)
+        sp.run_to_end(start_live_recommendations(ctx, stream, base))
+    live = ctx.store.load("live_recommendations")
+    windows = expected_windows(rows)
+    newest = max(w for w, _ in windows)
+    assert {r.window_start for r in live.select("window_start").distinct().collect()} == {newest}
+    at_hour = spark.createDataFrame([(c, n) for (w, c), n in windows.items() if w == newest], "cell int, n bigint")
+    users = ctx.store.load("user_profiles").select("user_id", "sums", F.col("n_likes").alias("n"))
+    cands = ranking.candidates_with_counts(ctx.store.load("item_vectors"), ctx.store.load("area_keys"),
+                                           ranking.single_hour_counts(at_hour), 1)
+    expected = ranking.recommend_adjusted(users, cands, 200, 100)
+    got = live.select("user_id", "rank", "business_id", "score")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
