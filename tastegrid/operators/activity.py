@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.config import CITY_GRID, DIVISOR, HOUR, Grid
 from tastegrid.functions.geo import grid_cell
-from tastegrid.functions.posts import latitude, longitude, parse_created_at, point_valid, utc_hour
+from tastegrid.functions.posts import latitude, longitude, parse_created_at, point_valid, utc_date, utc_hour
 
 
 def parsed_posts(raw: DataFrame) -> DataFrame:
@@ -46,6 +46,20 @@ def cell_hour_counts(clean: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
             .groupBy("hour", "cell").agg(F.count(F.lit(1)).alias("n")))
 
 
+def weekly_cell_hour_counts(clean: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
+    """(week_start, hour, cell, n): in-grid posts per UTC week (from Monday), hour of day and cell.
+
+    Comparing weeks shows whether a cell's crowding at an hour is stable
+    enough to use as a penalty.
+    """
+    day = utc_date("ts")
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    located = clean.select(monday.alias("week_start"), utc_hour("ts").alias("hour"),
+                           grid_cell("latitude", "longitude", grid).alias("cell"))
+    return (located.where(F.col("cell") >= 0)
+            .groupBy("week_start", "hour", "cell").agg(F.count(F.lit(1)).alias("n")))
+
+
 def posts_at_hour(counts: DataFrame, hour: int = HOUR) -> DataFrame:
     """(cell, n) for one hour of day."""
     return counts.where(F.col("hour") == F.lit(hour)).select("cell", "n")

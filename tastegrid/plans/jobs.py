@@ -219,6 +219,12 @@ def busiest_cells_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.busiest_cells_by_hour(_ctx(spark, data_dir).hour_counts, 3)
 
 
+def cell_hour_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post counts per collection week, hour of day and cell."""
+    ctx = _ctx(spark, data_dir)
+    return activity.weekly_cell_hour_counts(ctx.clean_posts, ctx.grid)
+
+
 def cell_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.cell_daily_profile(_ctx(spark, data_dir).hour_counts)
 
