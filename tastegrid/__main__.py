@@ -17,6 +17,7 @@ from tastegrid.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
+    """Every job function of the form (spark, data_dir), by name."""
     found = {}
     for module in (jobs, data_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -29,6 +30,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments and run one job."""
     parser = argparse.ArgumentParser(prog="python -m tastegrid", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

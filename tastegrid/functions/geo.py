@@ -33,10 +33,12 @@ def in_box(lat: str | Column, lon: str | Column, box: BoundingBox = CITY_BOX) ->
 
 
 def grid_row(lat: str | Column, grid: Grid = CITY_GRID) -> Column:
+    """Grid row of a latitude (may fall outside 0..rows-1)."""
     return F.floor((_col(lat) - F.lit(grid.lat0)) / F.lit(grid.lat_step))
 
 
 def grid_col(lon: str | Column, grid: Grid = CITY_GRID) -> Column:
+    """Grid column of a longitude (may fall outside 0..cols-1)."""
     return F.floor((_col(lon) - F.lit(grid.lon0)) / F.lit(grid.lon_step))
 
 

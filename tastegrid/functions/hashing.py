@@ -14,4 +14,5 @@ def md5_prefix_int(salt: str, key: str | Column) -> Column:
 
 
 def hash_bucket(salt: str, key: str | Column, buckets: int) -> Column:
+    """The seeded md5 prefix modulo ``buckets``."""
     return F.pmod(md5_prefix_int(salt, key), F.lit(buckets)).cast("int")

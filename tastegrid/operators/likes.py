@@ -47,6 +47,7 @@ def in_area_likes(reviews: DataFrame, area_keys: DataFrame, above: int = LIKE_AB
 
 
 def users_with_likes(likes: DataFrame) -> DataFrame:
+    """Distinct users among like rows."""
     return likes.select("user_id").distinct()
 
 

@@ -32,10 +32,12 @@ def _export_dir(ctx: RecommenderData, name: str) -> str:
 
 # ---------------------------------------------------------------- user lines
 def user_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User id, name and average rating of every raw user line, typed or null."""
     return users.user_line_fields(_ctx(spark, data_dir).user_lines)
 
 
 def invalid_user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw user lines that cannot become user records, with the reason."""
     return users.invalid_user_lines(_ctx(spark, data_dir).user_lines)
 
 

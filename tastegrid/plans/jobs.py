@@ -85,28 +85,34 @@ def slot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- likes, users
 def in_area_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews of in-area restaurants, any rating, as (review_id, user_id, stars, business_id)."""
     ctx = _ctx(spark, data_dir)
     return likes.in_area_reviews(ctx.reviews, ctx.area_keys)
 
 
 def positive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews above three stars, over all businesses."""
     return likes.positive_ratings(_ctx(spark, data_dir).reviews)
 
 
 def in_area_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes (above three stars) of in-area restaurants, one row per review."""
     return _ctx(spark, data_dir).likes
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with more than the threshold number of in-area likes."""
     ctx = _ctx(spark, data_dir)
     return likes.active_users(ctx.likes, ctx.more_than)
 
 
 def users_with_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users with at least one in-area like."""
     return likes.users_with_likes(_ctx(spark, data_dir).likes)
 
 
 def active_user_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-area likes of the active users."""
     ctx = _ctx(spark, data_dir)
     lk = ctx.reuse(ctx.likes)
     return likes.active_user_likes(lk, likes.active_users(lk, ctx.more_than)) \
@@ -114,15 +120,18 @@ def active_user_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def likes_with_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-area like with the liked restaurant's item vector."""
     ctx = _ctx(spark, data_dir)
     return likes.likes_with_vectors(ctx.likes, ctx.vectors).select("review_id", "user_id", "business_id", "vector")
 
 
 def user_vector_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per liking user, slot-wise sums of liked item vectors and the like count."""
     return _ctx(spark, data_dir).user_sums
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per liking user, the share of their likes having each feature."""
     return profiles.profiles_from_sums(_ctx(spark, data_dir).user_sums).select("user_id", "n", "profile")
 
 
@@ -192,30 +201,36 @@ def cell_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_at_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-cell post counts at the penalty hour."""
     return _ctx(spark, data_dir).at_hour
 
 
 def preview_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 cells, by cell, of the penalty hour's counts."""
     ctx = _ctx(spark, data_dir)
     return activity.preview_hour_counts(ctx.hour_counts, ctx.hour, 100)
 
 
 def item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-area restaurants in cells with posts at the hour, with that count."""
     ctx = _ctx(spark, data_dir)
     return activity.item_activity(ctx.area_keys, ctx.at_hour)
 
 
 def item_activity_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every in-area restaurant with its cell's post count at the hour (0 if none) and penalty."""
     ctx = _ctx(spark, data_dir)
     return activity.item_activity_or_zero(ctx.area_keys, ctx.at_hour, ctx.divisor)
 
 
 def cell_restaurant_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 100 cells with their restaurants, posts at the hour and posts over the day."""
     ctx = _ctx(spark, data_dir)
     return activity.cell_restaurant_density(ctx.area_keys, ctx.hour_counts, ctx.hour, ctx.grid)
 
 
 def busiest_cells_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest cells of every hour of day."""
     return activity.busiest_cells_by_hour(_ctx(spark, data_dir).hour_counts, 3)
 
 
@@ -226,6 +241,7 @@ def cell_hour_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's 24-hour post curve, total and peak hour."""
     return activity.cell_daily_profile(_ctx(spark, data_dir).hour_counts)
 
 

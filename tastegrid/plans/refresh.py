@@ -64,6 +64,7 @@ def count_posts(ctx: RecommenderData, run_id: str) -> DataFrame:
 
 def rank(ctx: RecommenderData, keys: DataFrame, vectors: DataFrame, user_profiles: DataFrame,
          counts: DataFrame) -> DataFrame:
+    """Crowding-adjusted lists from saved keys, vectors, profiles and counts."""
     users = user_profiles.select("user_id", "sums", F.col("n_likes").alias("n"))
     at_hour = activity.posts_at_hour(counts, ctx.hour)
     candidates = ranking.candidates_with_counts(vectors, keys, ranking.single_hour_counts(at_hour), 1)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def new_run_id() -> str:
+    """A run id that sorts by creation time and is unique across processes."""
     now = time.time()
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now))
     return f"r{stamp}{int((now % 1) * 1e6):06d}-{uuid.uuid4().hex[:8]}"

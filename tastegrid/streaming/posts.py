@@ -35,6 +35,7 @@ def read_post_stream(spark: SparkSession, folder: str, file_filter: str | None =
 
 
 def drop_redeliveries(posts: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Drop re-delivered copies, keeping state only within the watermark on arrival time."""
     return posts.withWatermark("ingested_at", delay).dropDuplicates(["post_id", "ingested_at"])
 
 
@@ -56,6 +57,7 @@ def clean_post_stream(posts: DataFrame) -> DataFrame:
 
 
 def rejected_post_stream(posts: DataFrame) -> DataFrame:
+    """Posts that cannot be used, with a reason, for the quarantine sink."""
     ts = parse_created_at("created_at")
     reason = (F.when(ts.isNull(), F.lit("bad_time")).when(~point_valid("coordinates"), F.lit("no_point")))
     return posts.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
@@ -141,6 +143,7 @@ def current_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
 
 def start_in_box_filter(posts: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                         box: BoundingBox = CITY_BOX):
+    """Append in-box posts, each once, to a checkpointed Parquet sink."""
     writer = in_box_posts(posts, box).writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint)
     if available_now:
