@@ -269,13 +269,15 @@ def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.recommend_top_k(users, vectors, ctx.k, nu, ni)
 
 
-def recommend_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: every active user's 200 best in-area restaurants after the crowding penalty.
+def recommend_adjusted(spark: SparkSession, data_dir: str, more_than: int = config.MORE_THAN,
+                       hour: int = config.HOUR, k: int = config.TOP_K,
+                       divisor: int = config.DIVISOR) -> DataFrame:
+    """Flagship: every active user's k best in-area restaurants after the crowding penalty.
 
     The result replaces the saved recommendation table; intermediate tables
     stay in memory (see ``refresh_recommendations`` to save them all).
     """
-    ctx = _ctx(spark, data_dir)
+    ctx = _ctx(spark, data_dir, more_than=more_than, hour=hour, k=k, divisor=divisor)
     recs, _ = adjusted_lists(ctx)
     return ctx.store.save("recommendations", recs)
 
