@@ -53,3 +53,12 @@ def test_key_value_export_is_sorted_and_numbered(spark):
     numbered = text.number_lines(lines, "key", lambda d: d.checkpoint(eager=True))
     got = [(r.line_no, r.key) for r in numbered.orderBy("line_no").collect()]
     assert got == [(i + 1, k) for i, k in enumerate(keys)]
+
+
+def test_command_line_lists_every_job():
+    from tastegrid.__main__ import available_jobs
+    found = available_jobs()
+    for name in ["recommend_adjusted", "refresh_recommendations", "load_user_records", "live_cell_hour_counts",
+                 "user_home_cells", "cell_hour_weekly_counts", "rank_for_profile"]:
+        assert name in found
+    assert "adjusted_lists" not in found
