@@ -10,7 +10,7 @@ from tastegrid.functions.features import N_SLOTS
 from tastegrid.operators.likes import likes_with_vectors
 
 
-def vector_sums(rows: DataFrame, key: str = "user_id", vector: str = "vector",
+def vector_sums(rows: DataFrame, key: str | list[str] = "user_id", vector: str = "vector",
                 width: int = N_SLOTS) -> DataFrame:
     """(key, sums array<bigint>, n): slot-wise sums and row counts per key.
 
@@ -21,8 +21,9 @@ def vector_sums(rows: DataFrame, key: str = "user_id", vector: str = "vector",
     """
     sums = [F.coalesce(F.sum(F.get(F.col(vector), i)), F.lit(0)).cast("long").alias(f"s{i}")
             for i in range(width)]
-    agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
-    return agg.select(key, F.array(*[F.col(f"s{i}") for i in range(width)]).alias("sums"), "n")
+    keys = [key] if isinstance(key, str) else list(key)
+    agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
+    return agg.select(*keys, F.array(*[F.col(f"s{i}") for i in range(width)]).alias("sums"), "n")
 
 
 def user_vector_sums(likes: DataFrame, vectors: DataFrame,

@@ -50,14 +50,16 @@ def upsert_profile_sums(ctx: RecommenderData, table: str = "incremental_user_sum
     batch_of = ctx.reviews.select("review_id", year.alias("batch")).dropDuplicates(["review_id"])
     dated = ctx.cut(likes.likes_with_vectors(
         likes.in_area_likes(ctx.reviews, keys, ctx.like_above).join(batch_of, "review_id"), vectors))
-    batches = sorted(r[0] for r in dated.select("batch").distinct().collect())
+    # One aggregation gives every batch's per-user delta; each merge then reads its slice.
+    deltas = ctx.reuse(profiles.vector_sums(dated, ["batch", "user_id"]))
+    batches = sorted(r[0] for r in deltas.select("batch").distinct().collect())
     batches = [b for b in batches if b != "undated"] + [b for b in batches if b == "undated"]
     done = set(store.notes(table))
     current = store.load(table) if done else None
     for batch in batches:
         if batch in done:
             continue
-        delta = profiles.vector_sums(dated.where(F.col("batch") == batch))
+        delta = deltas.where(F.col("batch") == batch).drop("batch")
         current = store.save(table, merge_sums(current, delta), note=batch)
     return current if current is not None else store.load(table)
 
