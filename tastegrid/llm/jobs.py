@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm import benchmark_leaks as benchmark
-from tastegrid.llm import bpe, circulant_minhash, line_crf, maxscore, pseudonyms, secret_scan
+from tastegrid.llm import (bpe, circulant_minhash, line_crf, maxscore, pseudonyms, recompression, secret_scan,
+                           suffix_repeats)
 
 PSEUDONYM_KEY = "TASTEGRID_PSEUDONYM_KEY"
 
@@ -60,3 +61,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, exact or slightly changed."""
     return benchmark.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def word_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 50-word sequences that earlier documents have."""
+    return recompression.remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def byte_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that occur earlier in the corpus."""
+    return suffix_repeats.remove_repeats(_table(spark, data_dir, "documents"))
