@@ -119,6 +119,7 @@ def _pieces(part: TextSlice, doc_ids: np.ndarray, common: np.ndarray) -> Iterato
     joint = np.r_[False, (text[1:] == text[:-1]) & (key[1:] == key[:-1]) & (later[1:] == later[:-1])]
     first = np.flatnonzero(~joint)
     end = np.r_[first[1:], len(text)]
+    key = np.where(later, mix(doc.view(np.uint64)), key)  # settled pieces have nobody to meet
     yield key[first].view(np.int64), doc[first], place[first], end - first, later[first], first, hashes
 
 
