@@ -8,8 +8,10 @@ that agree on a whole band become candidates, and every link is confirmed on the
 full shingle sets.
 
 Groups of copies stay linear: documents with the same set are represented by one of
-them, and within a band bucket everyone is compared with one leader.  Only buckets
-that still hold several components afterwards compare their members across components.
+them, and within a band bucket everyone is compared with one leader, the document that
+shares its buckets with the most others (of a text and its edited copies, the text).
+Documents of one leader that are still in different components are compared if they
+differ from the leader in the same rare shingles.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.llm.arrays import mix, shingle_hashes, split_words, text_slices
@@ -87,15 +89,12 @@ def _shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def confirm_links(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
+def confirm_links(texts: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have 100 * intersection >= threshold * union.
 
-    Only texts that occur in a pair are joined.  They are shuffled to ``b`` (the
-    leader, possibly of very many pairs) by ordinary joins, whose hot keys adaptive
-    execution splits.
+    Texts meet ``b`` (the leader, possibly of very many pairs) in ordinary joins, whose hot
+    keys adaptive execution splits.
     """
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = cut(docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
     joined = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
               .select("a", "b", "text_a", "text_b"))
@@ -113,6 +112,58 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFram
     return joined.mapInArrow(run, "a long, b long")
 
 
+def meetings_by_difference(texts: DataFrame, compared: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) in different components that could reach the threshold, among documents with one leader.
+
+    ``compared`` holds (first, component, leader): documents that share a bucket and so its
+    leader.  Let D(x) be the shingles in which x and the leader differ; x and y differ
+    exactly where D(x) and D(y) do.  Two sets of sizes n and m are linked when they differ in
+    at most k (n + m) shingles, k = (100 - threshold) / (100 + threshold).  If x and y are
+    linked and y is not linked to the leader, D(x) and D(y) therefore share more than
+    (|D(x)| + k (|leader| - |x|)) / 2 shingles, and so one of the rarest that remain of D(x)
+    when all but one of these are taken away.  Joining on those, as long as enough shingles follow
+    that could be shared too, finds every such pair.  The many edited copies of one text, too different to be linked, hardly ever meet: their edits
+    are their own.
+    """
+    less, more = 100 - threshold, 100 + threshold
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                sets = list(zip(_shingle_sets(batch.column(3)), _shingle_sets(batch.column(4))))
+                apart = [np.setxor1d(x, y, assume_unique=True) for x, y in sets]
+                n = [len(d) for d in apart]
+                near = [more * len(d) <= less * (len(x) + len(y)) for d, (x, y) in zip(apart, sets)]
+                few = [len(d) - (more * len(d) + less * (len(y) - len(x))) // (2 * more) for d, (x, y) in zip(apart, sets)]
+                columns = [np.repeat(c, n) for c in (*batch.columns[:3], [len(x) for x, _ in sets], n, near, few)]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(np.concatenate(apart).view(np.int64))],
+                    names=["first", "component", "leader", "size", "apart", "near", "few", "shingle"])
+
+    whole = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("text"))
+    leading = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leading"))
+    rows = cut(compared.join(whole, "first").join(leading, "leader")
+               .select("first", "component", "leader", "text", "leading")
+               .mapInArrow(run, "first long, component long, leader long, size long, apart long, near boolean, few long, "
+                            "shingle long"))
+    met = rows.groupBy("leader", "shingle").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rarest = Window.partitionBy("leader", "first").orderBy("n", "shingle")
+    rows = (rows.join(met, ["leader", "shingle"]).withColumn("place", F.row_number().over(rarest))
+            .withColumn("rare", F.col("place") <= F.col("few")))
+    rows = cut(rows.where("low < high and (rare or not near)"))
+    x, y = rows.where("rare").alias("x"), rows.where("not near").alias("y")
+    # If this is the first shingle that both have, no more than it and what follows it can be shared.
+    shared = 1 + F.least(F.col("x.apart") - F.col("x.place"), F.col("y.apart") - F.col("y.place"))
+    differing = F.col("x.apart") + F.col("y.apart") - 2 * shared
+    return (x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & (F.col("x.near") | (F.col("y.rare") & (F.col("x.first") < F.col("y.first"))))
+                   & (differing * more <= (F.col("x.size") + F.col("y.size")) * less))
+            .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -132,29 +183,28 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
         F.min("doc_id").alias("first"), F.first("bands").alias("bands")))
 
     rows = cut(sets.select("first", F.posexplode("bands").alias("band", "key")))
-    order = F.struct(F.xxhash64("first"), "first")
-    leaders = rows.groupBy("band", "key").agg(F.min(order).getField("first").alias("b"), F.count("*").alias("n"))
-    pairs = cut(rows.join(leaders.where("n > 1"), ["band", "key"]).where("first <> b")
+    buckets = rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    crowd = rows.join(buckets, ["band", "key"])
+    central = crowd.groupBy("first").agg(F.sum("n").alias("met"))
+    leaders = (crowd.join(central, "first").groupBy("band", "key")
+               .agg(F.max(F.struct("met", F.xxhash64("first"), "first")).getField("first").alias("b")))
+    pairs = cut(crowd.join(leaders, ["band", "key"]).where("first <> b")
                 .select(F.col("first").alias("a"), "b").distinct())
-    links = cut(confirm_links(docs, pairs, threshold))
+    texts = cut(docs.join(crowd.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                .groupBy("doc_id").agg(F.min("text").alias("text")))
+    links = cut(confirm_links(texts, pairs, threshold))
     found = components(links)
 
-    # Buckets of several components: compare across them what no leader has linked.
-    placed = rows.join(found, rows["first"] == found.node, "left").select(
-        "band", "key", "first", F.coalesce("component", "first").alias("component"))
-    split = placed.groupBy("band", "key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
-        ).where("low < high and n > 2").select("band", "key")
-    open_rows = cut(placed.join(split, ["band", "key"]))
-    x, y = open_rows.alias("x"), open_rows.alias("y")
+    # Leaders with members in several components: compare across them.
+    placed = pairs.join(found, pairs.a == found.node, "left").select(
+        F.col("a").alias("first"), F.coalesce("component", "a").alias("component"), F.col("b").alias("leader"))
+    split = placed.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
-                   & (F.col("x.first") < F.col("y.first")) & (F.col("x.component") != F.col("y.component")))
-            .select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
+    rest = meetings_by_difference(texts, placed.join(split.select("leader"), "leader"), threshold).join(
+        tried, ["a", "b"], "left_anti")
     rest = cut(rest)
     if not rest.isEmpty():
-        more = cut(confirm_links(docs, rest, threshold))
+        more = cut(confirm_links(texts, rest, threshold))
         if not more.isEmpty():
             found = components(links.union(more))
 
