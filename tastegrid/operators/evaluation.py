@@ -49,6 +49,14 @@ def at_least(hits: str, n_test: str, threshold: float):
     return F.col(hits) * F.lit(frac.denominator) >= F.col(n_test) * F.lit(frac.numerator)
 
 
+def for_every_case(counts: DataFrame, cases: list[tuple], group: tuple[str, ...], zeros: tuple[str, ...]) -> DataFrame:
+    """``counts`` with one row for every case, also where no user has a test like; ``zeros`` are 0 there."""
+    fixed = counts.sparkSession.createDataFrame(cases, ", ".join(f"{g} {counts.schema[g].dataType.simpleString()}"
+                                                                 for g in group))
+    joined = fixed.join(counts, list(group), "left")
+    return joined.select(*[F.coalesce(c, F.lit(0)).alias(c) if c in zeros else c for c in counts.columns])
+
+
 def recall_threshold_counts(recalls: DataFrame, thresholds=(0.1, 0.2), group=("k",)) -> DataFrame:
     """(*group, threshold, users, of): users whose recall reaches each threshold."""
     per = [F.struct(F.lit(float(t)).alias("threshold"),

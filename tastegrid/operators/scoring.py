@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.config import ITEMS_PER_BLOCK, USERS_PER_BLOCK
+from tastegrid.config import ITEMS_PER_BLOCK, ROWS_PER_BLOCK, USERS_PER_BLOCK
 
 # The block functions run in Python workers.  Shipping this module by value
 # lets them run on executors where the package is not installed.
@@ -160,9 +160,16 @@ def _pairs_block_fn(width: int, vector_col: str):
 
 
 def _blocks(users: DataFrame, items: DataFrame, n_users: int | None, n_items: int | None,
-            users_per_block: int, items_per_block: int):
+            users_per_block: int, items_per_block: int, rows_per_user: int | None = None):
+    """Copy users to item blocks and items to user buckets.
+
+    A bucket holds no more users than keep its result under ``ROWS_PER_BLOCK``, and
+    no more than an even share of the cluster's cores.
+    """
     n_users = users.count() if n_users is None else n_users
     n_items = items.count() if n_items is None else n_items
+    share = math.ceil(n_users / users.sparkSession.sparkContext.defaultParallelism)
+    users_per_block = max(1, min(users_per_block, ROWS_PER_BLOCK // max(1, rows_per_user or min(n_items, items_per_block)), max(16, share)))
     u_buckets = max(1, math.ceil(n_users / users_per_block))
     i_blocks = max(1, math.ceil(n_items / items_per_block))
     users_rep = (users
@@ -187,7 +194,8 @@ def top_k_items(users: DataFrame, items: DataFrame, k: int, variants: list[Varia
     with_counts = n_counts > 0
     item_cols = ["business_id", "vector"] + (["counts"] if with_counts else [])
     users_rep, items_rep, _, i_blocks = _blocks(users.select("user_id", "sums", "n"), items.select(*item_cols),
-                                                n_users, n_items, users_per_block, items_per_block)
+                                                n_users, n_items, users_per_block, items_per_block,
+                                                k * len(variants))
     fn = _topk_block_fn(k, variants, width, with_counts, n_counts)
     scored = (users_rep.groupBy("ub", "ib")
               .cogroup(items_rep.groupBy("ub", "ib"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,20 +49,13 @@ class RecommenderData:
     def cut(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-        For long lineages (loops of merges) where recomputing after a lost
-        executor would be expensive.
+        For tables that one job reads several times, and for loops of merges.
+        Unlike cached blocks, the files belong to this call alone, so a later
+        job over changed raw files can't pick up old rows.
         """
         shared_dir(self.spark)
         return df.checkpoint(eager=True)
 
-    def reuse(self, df: DataFrame) -> DataFrame:
-        """Keep a small table that one job reads several times.
-
-        Cached blocks spill to disk; a lost executor's blocks are recomputed
-        from the lineage, so the job survives it.
-        """
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
     # -- raw tables --------------------------------------------------------
     @cached_property
     def businesses(self) -> DataFrame:

@@ -52,7 +52,7 @@ def load_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per whole-star bucket; also written as key-sorted bucket<TAB>n lines."""
     ctx = _ctx(spark, data_dir)
-    hist = ctx.reuse(users.rating_histogram(users.load_user_records(ctx.user_lines)))
+    hist = ctx.cut(users.rating_histogram(users.load_user_records(ctx.user_lines)))
     text.write_key_value(hist, "bucket", "n", _export_dir(ctx, "user_rating_histogram"))
     return hist
 
@@ -61,7 +61,7 @@ def user_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews per business over all reviews; also written as business_id<TAB>n."""
     ctx = _ctx(spark, data_dir)
-    counts = ctx.reuse(likes.distinct_reviews(ctx.reviews, ("review_id", "business_id"))
+    counts = ctx.cut(likes.distinct_reviews(ctx.reviews, ("review_id", "business_id"))
                      .groupBy("business_id").agg(F.count(F.lit(1)).alias("n")))
     text.write_key_value(counts, "business_id", "n", _export_dir(ctx, "reviews_per_business"))
     return counts
@@ -74,8 +74,7 @@ def review_count_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     path = _export_dir(ctx, "review_count_tsv")
     text.write_key_value(counts, "business_id", "n", path)
-    back = text.read_lines(spark, path, "line").withColumn("key", F.split("line", "\t").getItem(0))
-    return text.number_lines(back, "key", ctx.cut).select("line_no", "line")
+    return text.read_numbered_lines(spark, path, ctx.cut)
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = (F.when(F.col("stars").isNull(), F.lit("null_stars"))
               .when(~F.col("stars").between(1, 5), F.lit("stars_out_of_range"))
               .when(F.col("known").isNull(), F.lit("unknown_business")))
-    tagged = ctx.reuse(tagged.withColumn("reason", reason))
+    tagged = ctx.cut(tagged.withColumn("reason", reason))
     ctx.store.save("rejected_reviews", tagged.where(F.col("reason").isNotNull())
                    .select("review_id", "user_id", "business_id", "stars", "date", "reason"), run)
     clean = tagged.where(F.col("reason").isNull()).select(
@@ -101,7 +100,7 @@ def user_business_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewer's sorted distinct business ids; also written as user_id<TAB>ids."""
     ctx = _ctx(spark, data_dir)
     pairs = ctx.reviews.select("user_id", "business_id").distinct()
-    lists = ctx.reuse(pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("business_id")).alias("business_ids"))
+    lists = ctx.cut(pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("business_id")).alias("business_ids"))
                     .withColumn("n_businesses", F.size("business_ids").cast("int")))
     text.write_key_value(lists, "user_id", F.array_join("business_ids", ","),
                          _export_dir(ctx, "user_business_lists"))
@@ -143,7 +142,7 @@ def business_flag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_flag_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses with at least two amenity flags, labelled; also written as name<TAB>label."""
     ctx = _ctx(spark, data_dir)
-    labelled = ctx.reuse(ctx.businesses.where(F.size(true_flags()) >= 2)
+    labelled = ctx.cut(ctx.businesses.where(F.size(true_flags()) >= 2)
                        .select("business_id", "name", F.lit(RECOMMEND_LABEL).alias("label")))
     path = _export_dir(ctx, "recommend_flag_labels")
     labelled.select(F.concat_ws("\t", "name", "label").alias("value")).write.mode("errorifexists").text(path)
@@ -155,8 +154,8 @@ def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each stage of the recommendation flow."""
     ctx = _ctx(spark, data_dir)
     stages = refresh_plan.stage_counts(ctx)
-    keys = ctx.reuse(ctx.area_keys)
-    area_reviews = ctx.reuse(likes.in_area_reviews(ctx.reviews, keys))
+    keys = ctx.cut(ctx.area_keys)
+    area_reviews = ctx.cut(likes.in_area_reviews(ctx.reviews, keys))
     lk = area_reviews.where(F.col("stars") > ctx.like_above)
     per_user = lk.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     user_row = per_user.agg(
@@ -199,7 +198,7 @@ def post_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     late = F.unix_micros("ingested_at") - F.unix_micros(ts) > F.lit(2 * 3_600_000_000)
     per = firsts.select(utc_date("ingested_at").alias("day"), "copies",
                         ts.isNull().alias("bad_time"), (~has_point).alias("no_point"),
-                        (valid & (cell < 0)).alias("off_grid"), (valid & F.coalesce(late, F.lit(False))).alias("late"))
+                        (valid & (cell < 0)).alias("off_grid"), F.coalesce(late, F.lit(False)).alias("late"))
     return per.groupBy("day").agg(
         F.sum("copies").cast("long").alias("rows"),
         F.sum(F.col("copies") - 1).cast("long").alias("redelivered"),
@@ -222,7 +221,7 @@ def tuple_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export cells, vectors and hour counts as tuple text, parse them back and join."""
     ctx = _ctx(spark, data_dir)
     base = _export_dir(ctx, "tuple_text")
-    keys, vectors, counts = ctx.reuse(ctx.area_keys), ctx.reuse(ctx.vectors), ctx.reuse(ctx.hour_counts)
+    keys, vectors, counts = ctx.cut(ctx.area_keys), ctx.cut(ctx.vectors), ctx.cut(ctx.hour_counts)
     text.write_lines(text.format_id_cell(keys), f"{base}/cells")
     text.write_lines(text.format_id_vector(vectors), f"{base}/vectors")
     text.write_lines(text.format_hour_cell_count(counts), f"{base}/hour_counts")
@@ -237,14 +236,14 @@ def tuple_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return vecs.join(cells, "business_id", "inner").select("business_id", "cell", "vector")
 
 
-def save_and_reload_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save in-area likes as a named Parquet table, reload it by name and by SQL."""
+def save_and_reload_likes(spark: SparkSession, data_dir: str, table: str = "in_area_likes",
+                          replace: bool = True) -> DataFrame:
+    """Save in-area likes as a named Parquet table and reload it by SQL.
+
+    The name stays the same from run to run, so other scripts find the table.
+    With ``replace`` false an existing table is an error.
+    """
     from tastegrid.sources.catalog import reload_by_sql, save_table
     ctx = _ctx(spark, data_dir)
-    name = f"in_area_likes_{new_run_id().replace('-', '_')}"
-    save_table(ctx.likes, name, f"{ctx.work_dir}/catalog/{name}")
-    by_name = spark.table(name)
-    by_sql = reload_by_sql(spark, name)
-    if by_name.exceptAll(by_sql).count():
-        raise ValueError("reload by name and by SQL disagree")
-    return by_sql
+    save_table(ctx.likes, table, f"{ctx.work_dir}/catalog/{table}/{new_run_id()}", replace)
+    return reload_by_sql(spark, table)

@@ -1,14 +1,17 @@
-"""Incremental maintenance: fold new batches into saved running tables.
+"""Incremental maintenance: fold new rows into saved running tables.
 
-Each batch is merged by key into the saved table (adding to existing rows,
-inserting new ones).  The batch name is kept in the commit marker of the
-version that applied it, so the applied batches are known from the table
-itself and reapplying a batch is a no-op.  A merge stopped part way commits
-nothing and is simply redone on the next run.
+Rows are merged in batches (a year of reviews, a day of posts).  The ids merged
+with each batch are kept in a folder that the commit marker of that version
+names, so rows that arrive later for a merged period are added and no row
+counts twice.  Copies of a row fall into its batch, so only that batch's ids are
+looked up.  A merge stopped part way commits nothing and is redone on the next
+run; a run over unchanged input files returns the saved table at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tastegrid.functions.features import N_SLOTS
 from tastegrid.functions.posts import utc_date
 from tastegrid.operators import activity, likes, profiles
 from tastegrid.plans.context import RecommenderData
-from tastegrid.sources.store import TableStore, new_run_id
+from tastegrid.sources.store import new_run_id
 
 
 def merge_sums(current: DataFrame | None, delta: DataFrame, width: int = N_SLOTS) -> DataFrame:
@@ -38,55 +41,59 @@ def merge_counts(current: DataFrame | None, delta: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("n")))
 
 
+def input_state(*tables: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files behind the tables; it changes when a file does."""
+    marks = []
+    for table in tables:
+        seen = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        marks.append(seen.agg(F.sum(F.xxhash64(*seen.columns).cast("decimal(38,0)"))).first()[0])
+    return "/".join(map(str, marks))
+
+
+def fold_new_rows(ctx: RecommenderData, table: str, rows: Callable[[], DataFrame], row_id: str, state: str,
+                  merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+    """Merge the rows (row_id, batch, ...) that ``table`` hasn't counted yet, one batch at a time."""
+    store = ctx.store
+    if store.exists(table) and state in store.notes(f"{table}_inputs")[-1:]:
+        return store.load(table)
+    every = ctx.cut(rows())
+    folders: dict[str, list[str]] = {}
+    for note in store.notes(table):
+        batch, folder = note.split(" ", 1)
+        folders.setdefault(batch, []).append(folder)
+    current = store.load(table) if folders else None
+    for batch in sorted(r[0] for r in every.select("batch").distinct().collect()):
+        new = every.where(F.col("batch") == batch)
+        if batch in folders:
+            new = new.join(ctx.spark.read.parquet(*folders[batch]), row_id, "left_anti")
+            if new.isEmpty():
+                continue
+        folder = f"{store.root}/{table}/_merged_ids/{batch}-{new_run_id()}"
+        new.select(row_id).write.mode("errorifexists").parquet(folder)
+        current = store.save(table, merge(current, new), note=f"{batch} {folder}")
+    if current is None:
+        current = store.save(table, merge(None, every), note="none " + f"{store.root}/{table}/_merged_ids/none")
+        every.select(row_id).write.mode("ignore").parquet(f"{store.root}/{table}/_merged_ids/none")
+    store.save(f"{table}_inputs", ctx.spark.range(0), note=state)
+    return current
+
+
 def upsert_profile_sums(ctx: RecommenderData, table: str = "incremental_user_sums") -> DataFrame:
-    """Fold reviews into saved per-user vector sums one calendar year at a time.
-
-    Null dates form the last batch.  Returns the merged table, which equals
-    a full rebuild of the sums.
-    """
-    store: TableStore = ctx.store
-    keys, vectors = ctx.cut(ctx.area_keys), ctx.cut(ctx.vectors)
-    year = F.coalesce(F.substring("date", 1, 4), F.lit("undated"))
-    batch_of = ctx.reviews.select("review_id", year.alias("batch")).dropDuplicates(["review_id"])
-    dated = ctx.cut(likes.likes_with_vectors(
-        likes.in_area_likes(ctx.reviews, keys, ctx.like_above).join(batch_of, "review_id"), vectors))
-    # One aggregation gives every batch's per-user delta; each merge then reads its slice.
-    deltas = ctx.reuse(profiles.vector_sums(dated, ["batch", "user_id"]))
-    batches = sorted(r[0] for r in deltas.select("batch").distinct().collect())
-    batches = [b for b in batches if b != "undated"] + [b for b in batches if b == "undated"]
-    done = set(store.notes(table))
-    current = store.load(table) if done else None
-    for batch in batches:
-        if batch in done:
-            continue
-        delta = deltas.where(F.col("batch") == batch).drop("batch")
-        current = store.save(table, merge_sums(current, delta), note=batch)
-    return current if current is not None else store.load(table)
+    """Fold reviews into saved per-user vector sums by calendar year; equals a full rebuild of the sums."""
+
+    def dated_likes() -> DataFrame:
+        keys, vectors = ctx.cut(ctx.area_keys), ctx.cut(ctx.vectors)
+        year = F.coalesce(F.substring("date", 1, 4), F.lit("undated")).alias("batch")
+        batch_of = ctx.reviews.select("review_id", year).distinct()
+        liked = likes.in_area_likes(ctx.reviews, keys, ctx.like_above)
+        return likes.likes_with_vectors(liked.join(batch_of, "review_id"), vectors)
+
+    return fold_new_rows(ctx, table, dated_likes, "review_id", input_state(ctx.reviews, ctx.businesses),
+                         lambda current, new: merge_sums(current, profiles.vector_sums(new, ["user_id"])))
 
 
 def merge_daily_counts(ctx: RecommenderData, table: str = "running_hour_counts") -> DataFrame:
-    """Fold each UTC day's (hour, cell) post counts into saved running totals.
-
-    Post ids merged on a day are kept per day, and a later day skips any id
-    already merged, so no post is ever counted twice.
-    """
-    store: TableStore = ctx.store
-    seen_root = f"{store.root}/{table}/_post_ids"
-    clean = ctx.cut(ctx.clean_posts.withColumn("day", utc_date("ts").cast("string")))
-    days = sorted(r[0] for r in clean.select("day").distinct().collect())
-    # Each note is "<day> <folder of that day's merged post ids>".
-    done = dict(n.split(" ", 1) for n in store.notes(table))
-    current = store.load(table) if done else None
-    seen_folders = [done[d] for d in sorted(done)]
-    for day in days:
-        if day in done:
-            continue
-        todays = clean.where(F.col("day") == day)
-        if seen_folders:
-            todays = todays.join(ctx.spark.read.parquet(*seen_folders), "post_id", "left_anti")
-        folder = f"{seen_root}/{day}-{new_run_id()}"
-        todays.select("post_id").write.mode("errorifexists").parquet(folder)
-        current = store.save(table, merge_counts(current, activity.cell_hour_counts(todays, ctx.grid)),
-                             note=f"{day} {folder}")
-        seen_folders.append(folder)
-    return current if current is not None else store.load(table)
+    """Fold each UTC day's (hour, cell) post counts into saved running totals; equals a full count."""
+    return fold_new_rows(ctx, table, lambda: ctx.clean_posts.withColumn("batch", utc_date("ts").cast("string")),
+                         "post_id", input_state(ctx.geo_posts),
+                         lambda current, new: merge_counts(current, activity.cell_hour_counts(new, ctx.grid)))

@@ -114,7 +114,7 @@ def users_with_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_user_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-area likes of the active users."""
     ctx = _ctx(spark, data_dir)
-    lk = ctx.reuse(ctx.likes)
+    lk = ctx.cut(ctx.likes)
     return likes.active_user_likes(lk, likes.active_users(lk, ctx.more_than)) \
         .select("review_id", "user_id", "business_id")
 
@@ -139,7 +139,7 @@ def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save in-area likes and active users' profiles; return the profiles."""
     ctx = _ctx(spark, data_dir)
     run = new_run_id()
-    keys, vectors = ctx.reuse(ctx.area_keys), ctx.reuse(ctx.vectors)
+    keys, vectors = ctx.cut(ctx.area_keys), ctx.cut(ctx.vectors)
     _, saved = refresh_plan.build_profiles(ctx, keys, vectors, run)
     return saved.select("user_id", "n_likes", "profile")
 
@@ -248,10 +248,10 @@ def cell_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- ranking
 def _scoring_inputs(ctx: RecommenderData):
     """Checkpointed (users, vectors, keys) plus their row counts for block sizing."""
-    keys = ctx.reuse(ctx.area_keys)
-    vectors = ctx.reuse(ctx.vectors)
+    keys = ctx.cut(ctx.area_keys)
+    vectors = ctx.cut(ctx.vectors)
     sums = profiles.user_vector_sums(likes.in_area_likes(ctx.reviews, keys, ctx.like_above), vectors)
-    users = ctx.reuse(profiles.active_sums(sums, ctx.more_than))
+    users = ctx.cut(profiles.active_sums(sums, ctx.more_than))
     return users, vectors, keys, users.count(), vectors.count()
 
 
@@ -282,6 +282,25 @@ def recommend_adjusted(spark: SparkSession, data_dir: str, more_than: int = conf
     return ctx.store.save("recommendations", recs)
 
 
+def recommend_for_user(spark: SparkSession, data_dir: str, user_id: str | None = None, hour: int = config.HOUR,
+                       k: int = config.TOP_K, divisor: int = config.DIVISOR) -> DataFrame:
+    """One active user's crowding-adjusted list at an hour, from the saved tables; nobody else is scored.
+
+    Without a ``user_id`` the user with the most likes is served.  An unknown or inactive user
+    gets no rows.  The tables are built first if no refresh has saved them yet.
+    """
+    ctx = _ctx(spark, data_dir, hour=hour, k=k, divisor=divisor)
+    tables = ("user_profiles", "item_vectors", "area_keys", "cell_hour_counts")
+    if not all(ctx.store.exists(table) for table in tables):
+        refresh_plan.refresh(ctx)
+    saved, vectors, keys, counts = map(ctx.store.load, tables)
+    if user_id is None:
+        one = saved.orderBy(F.col("n_likes").desc(), F.col("user_id").asc()).limit(1)
+    else:
+        one = saved.where(F.col("user_id") == F.lit(user_id))
+    return refresh_plan.rank(ctx, keys, vectors, one, counts)
+
+
 def adjusted_lists(ctx: RecommenderData):
     """(crowding-adjusted lists, area keys) computed without saving intermediates."""
     users, vectors, keys, nu, ni = _scoring_inputs(ctx)
@@ -310,7 +329,7 @@ def recommend_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_for_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-area restaurant ranked for each supplied preference profile."""
     ctx = _ctx(spark, data_dir)
-    return ranking.rank_for_profile(ctx.probe_profiles, ctx.reuse(ctx.vectors), ctx.cut)
+    return ranking.rank_for_profile(ctx.probe_profiles, ctx.cut(ctx.vectors), ctx.cut)
 
 
 def item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,14 +369,14 @@ def _holdout(ctx: RecommenderData):
     Users are chosen on all their likes before the split; profiles use train
     likes only.
     """
-    keys = ctx.reuse(ctx.area_keys)
-    vectors = ctx.reuse(ctx.vectors)
+    keys = ctx.cut(ctx.area_keys)
+    vectors = ctx.cut(ctx.vectors)
     lk = likes.in_area_likes(ctx.reviews, keys, ctx.like_above)
     active = likes.active_users(lk, ctx.more_than)
-    split = ctx.reuse(evaluation.holdout_split(likes.active_user_likes(lk, active))
+    split = ctx.cut(evaluation.holdout_split(likes.active_user_likes(lk, active))
                     .select("review_id", "user_id", "business_id", "side"))
     train = split.where(F.col("side") == "train")
-    sums = ctx.reuse(profiles.user_vector_sums(train, vectors))
+    sums = ctx.cut(profiles.user_vector_sums(train, vectors))
     return split, sums, vectors, keys
 
 
@@ -397,9 +416,14 @@ def recall_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_by_user_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users reaching recall 0.1 and 0.2 at k = 100 and 200, and users with test likes."""
-    r = _recalls(_ctx(spark, data_dir), (100, 200))
-    return evaluation.recall_threshold_counts(r, (0.1, 0.2)).select(
-        F.col("k").cast("int"), "threshold", "users", "of")
+    return _threshold_table(_recalls(_ctx(spark, data_dir), (100, 200)))
+
+
+def _threshold_table(recalls: DataFrame, ks=(100, 200), thresholds=(0.1, 0.2)) -> DataFrame:
+    """(k, threshold, users, of) for every k and threshold."""
+    counts = evaluation.recall_threshold_counts(recalls, thresholds).withColumn("k", F.col("k").cast("int"))
+    return evaluation.for_every_case(counts, [(k, t) for k in ks for t in thresholds], ("k", "threshold"),
+                                     ("users", "of"))
 
 
 def evaluate_holdout_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,16 +436,16 @@ def evaluate_holdout_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = _train_lists(ctx, sums, vectors, 200)
     recalls = ctx.store.save("recall_by_user",
                              evaluation.recall_by_user(evaluation.holdout_hits(test, lists, (100, 200))), run)
-    return evaluation.recall_threshold_counts(recalls, (0.1, 0.2)).select(
-        F.col("k").cast("int"), "threshold", "users")
+    return _threshold_table(recalls).drop("of")
 
 
 def recall_at_k_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users passing recall 0.1 / 0.2 and mean recall for k in 10..200, from one ranking."""
     ks = (10, 20, 50, 100, 150, 200)
     r = _recalls(_ctx(spark, data_dir), ks)
-    return evaluation.recall_summary(r).select(F.col("k").cast("int"), "users", "pass_01", "pass_02",
-                                               "mean_recall")
+    curve = evaluation.recall_summary(r).select(F.col("k").cast("int").alias("k"), "users", "pass_01", "pass_02",
+                                                "mean_recall")
+    return evaluation.for_every_case(curve, [(k,) for k in ks], ("k",), ("users", "pass_01", "pass_02"))
 
 
 def penalty_divisor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +468,9 @@ def penalty_divisor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     recalls = evaluation.recall_by_user(expanded, group=("variant", "k"))
     summary = evaluation.recall_summary(recalls, group=("variant", "k"))
     div_map = F.element_at(F.array(*[F.lit(float(d)) for d in divisors]), F.col("variant") + 1)
-    return summary.select(div_map.alias("divisor"), F.col("k").cast("int"), "pass_01", "pass_02", "mean_recall")
+    table = summary.select(div_map.alias("divisor"), F.col("k").cast("int").alias("k"), "pass_01", "pass_02", "mean_recall")
+    return evaluation.for_every_case(table, [(float(d), k) for d in divisors for k in (100, 200)], ("divisor", "k"),
+                                     ("pass_01", "pass_02"))
 
 
 # ---------------------------------------------------------------- estimates

@@ -20,5 +20,5 @@ SELECT day, CAST(sum(copies) AS BIGINT) AS rows, CAST(sum(copies - 1) AS BIGINT)
        count(*) FILTER (WHERE ts IS NULL) AS bad_time,
        count(*) FILTER (WHERE NOT has_point) AS no_point,
        count(*) FILTER (WHERE valid AND NOT on_grid) AS off_grid,
-       count(*) FILTER (WHERE valid AND CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) > ts + INTERVAL 2 HOUR) AS late
+       count(*) FILTER (WHERE ts IS NOT NULL AND CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) > ts + INTERVAL 2 HOUR) AS late
 FROM v GROUP BY day

@@ -89,7 +89,15 @@ def write_key_value(df: DataFrame, key: str, value: str | Column, path: str) ->
     lines.orderBy("k").select("value").write.mode("errorifexists").text(path)
 
 
-def number_lines(lines: DataFrame, order: str, checkpoint) -> DataFrame:
-    """Adds ``line_no`` (1-based) in ``order`` without pulling rows into one task."""
-    numbered = ordered_positions(lines, [], [F.col(order).asc()], checkpoint)
-    return numbered.withColumnRenamed("position", "line_no")
+def read_numbered_lines(spark: SparkSession, path: str, checkpoint) -> DataFrame:
+    """(line_no, line) of a written folder in file order: by file name, then by place in the file.
+
+    Lines keep the order in which they stand; nothing is sorted by content, and
+    no task reads more than its share of the files.
+    """
+    place = ["file", "block", "row"]
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    numbered = ordered_positions(lines, [], [F.col(c).asc() for c in place], checkpoint)
+    return numbered.select(F.col("position").alias("line_no"), "line")

@@ -15,11 +15,16 @@ from tastegrid.plans import refresh as refresh_plan
 from tastegrid.plans.context import RecommenderData
 from tastegrid.streaming import posts as sp
 
-POST_FILES = "geo_posts.parquet"
+POSTS = "geo_posts.parquet"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.read_post_stream(spark, data_dir, POST_FILES, files_per_trigger=1)
+    """The post table as a stream: a folder of part files by its path, a single file by its name in the parent."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{POSTS}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return sp.read_post_stream(spark, f"{data_dir}/{POSTS}", files_per_trigger=1)
+    return sp.read_post_stream(spark, data_dir, POSTS, files_per_trigger=1)
 
 
 def _base(ctx: RecommenderData, name: str) -> str:
@@ -31,7 +36,7 @@ def geo_post_stream_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = RecommenderData(spark, data_dir)
     base = _base(ctx, "in_box_posts")
     sp.run_to_end(sp.start_in_box_filter(_feed(spark, data_dir), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out")
+    return spark.read.parquet(f"{base}/out").drop("arrived")
 
 
 def live_cell_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def start_live_recommendations(ctx: RecommenderData, posts: DataFrame, base: str
     ``live_recommendations`` table tagged with that window.
     """
     spark = ctx.spark
-    if not ctx.store.exists("recommendations"):
+    if not all(ctx.store.exists(table) for table in ("user_profiles", "item_vectors", "area_keys")):
         refresh_plan.refresh(ctx)
     users = ctx.store.load("user_profiles").select("user_id", "sums", F.col("n_likes").alias("n"))
     vectors = ctx.store.load("item_vectors")

@@ -1,11 +1,12 @@
 """Streaming jobs over collected posts.
 
 The feed is read with Structured Streaming from a folder of Parquet files
-(new files are new arrivals).  Re-deliveries are identical rows, including
-``ingested_at``, so deduplication keyed on (post_id, ingested_at) under a
-watermark on ``ingested_at`` keeps bounded state and never admits a copy
-twice.  Every sink has a checkpoint, so a stopped query resumes where it
-left off with neither loss nor duplicates.
+(new files are new arrivals).  Re-deliveries are identical rows, so a copy has
+the same day as its first delivery.  The post sinks are partitioned by day and
+take from each micro-batch the posts that its days don't hold yet: no post is
+too late, no copy enters twice, and no state grows with the feed.  Every sink
+has a checkpoint, so a stopped query resumes where it left off with neither
+loss nor duplicates.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from tastegrid.functions.posts import (latitude, longitude, parse_created_at, po
 from tastegrid.sources.raw import GEO_POST_SCHEMA
 
 HOUR_MICROS = 3_600_000_000
-DEDUP_DELAY = "10 minutes"
 
 
 def read_post_stream(spark: SparkSession, folder: str, file_filter: str | None = None,
@@ -34,25 +34,47 @@ def read_post_stream(spark: SparkSession, folder: str, file_filter: str | None =
     return reader.parquet(folder)
 
 
-def drop_redeliveries(posts: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered copies, keeping state only within the watermark on arrival time."""
-    return posts.withWatermark("ingested_at", delay).dropDuplicates(["post_id", "ingested_at"])
+def add_new_posts(batch: DataFrame, path: str, day: str) -> None:
+    """Append the batch's posts that ``path``, partitioned by ``day``, doesn't hold yet.
+
+    Only the days that occur in the batch are read.  A batch that is replayed
+    after a failure finds its posts there and adds nothing.
+    """
+    batch = batch.dropDuplicates(["post_id"]).persist()
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    new = batch
+    try:
+        held = batch.sparkSession.read.parquet(path).where(F.col(day).isin(days)).select("post_id")
+        new = batch.join(held, "post_id", "left_anti").select(batch.columns)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    if days:
+        new.write.mode("append").partitionBy(day).parquet(path)
+    batch.unpersist()
+
+
+def _start_daily_sink(posts: DataFrame, path: str, day: str, checkpoint: str, available_now: bool):
+    writer = posts.writeStream.foreachBatch(lambda batch, _: add_new_posts(batch, path, day)) \
+        .option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def in_box_posts(posts: DataFrame, box: BoundingBox = CITY_BOX) -> DataFrame:
-    """(post_id, created_at, latitude, longitude, ingested_at) of posts in the box, each once."""
+    """(post_id, created_at, latitude, longitude, ingested_at, arrived) of posts in the box; arrived is the UTC day."""
     located = posts.where(point_valid("coordinates")).select(
         "post_id", "created_at", latitude("coordinates").alias("latitude"),
         longitude("coordinates").alias("longitude"), "ingested_at")
-    return drop_redeliveries(located.where(in_box("latitude", "longitude", box)))
+    return located.where(in_box("latitude", "longitude", box)).withColumn("arrived", utc_date("ingested_at"))
 
 
 def clean_post_stream(posts: DataFrame) -> DataFrame:
-    """Valid posts with ts, location and UTC day, each post once."""
+    """Valid posts with ts, location and UTC day."""
     ts = parse_created_at("created_at")
     valid = posts.withColumn("ts", ts).where(F.col("ts").isNotNull() & point_valid("coordinates"))
-    deduped = drop_redeliveries(valid)
-    return deduped.select("post_id", "ts", latitude("coordinates").alias("latitude"),
+    return valid.select("post_id", "ts", latitude("coordinates").alias("latitude"),
                           longitude("coordinates").alias("longitude"), utc_date("ts").alias("day"))
 
 
@@ -144,24 +166,19 @@ def current_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
 def start_in_box_filter(posts: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                         box: BoundingBox = CITY_BOX):
     """Append in-box posts, each once, to a checkpointed Parquet sink."""
-    writer = in_box_posts(posts, box).writeStream.format("parquet").outputMode("append") \
-        .option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(out_path)
+    return _start_daily_sink(in_box_posts(posts, box), out_path, "arrived", checkpoint, available_now)
 
 
 def start_archive(posts: DataFrame, archive_path: str, quarantine_path: str, checkpoint_dir: str,
                   available_now: bool = True):
     """Two queries on one feed: the day-partitioned archive and the quarantine of bad rows."""
-    archive = clean_post_stream(posts).writeStream.format("parquet").outputMode("append") \
-        .partitionBy("day").option("checkpointLocation", f"{checkpoint_dir}/archive")
+    archive = _start_daily_sink(clean_post_stream(posts), archive_path, "day", f"{checkpoint_dir}/archive",
+                                available_now)
     quarantine = rejected_post_stream(posts).writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
     if available_now:
-        archive = archive.trigger(availableNow=True)
         quarantine = quarantine.trigger(availableNow=True)
-    return archive.start(archive_path), quarantine.start(quarantine_path)
+    return archive, quarantine.start(quarantine_path)
 
 
 def run_to_end(*queries) -> None:

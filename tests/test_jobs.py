@@ -131,7 +131,7 @@ def test_small_blocks_give_the_same_lists(spark, sf001):
     from tastegrid.functions.features import N_SLOTS
     from tastegrid.operators.scoring import Variant, top_k_items
     ctx = RecommenderData(spark, sf001)
-    users, vectors = ctx.reuse(ctx.active_sums), ctx.reuse(ctx.vectors)
+    users, vectors = ctx.cut(ctx.active_sums), ctx.cut(ctx.vectors)
     one = top_k_items(users, vectors, 200, [Variant(0, 0)], N_SLOTS)
     many = top_k_items(users, vectors, 200, [Variant(0, 0)], N_SLOTS, users_per_block=2, items_per_block=7)
     assert _rows(one) == _rows(many)

@@ -1,7 +1,5 @@
 """Saved tables, text layouts and line numbering: round trips lose nothing."""
 
-from pyspark.sql import functions as F
-
 from tastegrid.session import shared_dir
 from tastegrid.sources import text
 from tastegrid.sources.store import TableStore, new_run_id
@@ -49,10 +47,16 @@ def test_key_value_export_is_sorted_and_numbered(spark):
     keys = [f"k{i:04d}" for i in range(500)]
     df = spark.createDataFrame([(k, i) for i, k in enumerate(reversed(keys))], "k string, n long").repartition(7)
     text.write_key_value(df, "k", "n", base)
-    lines = text.read_lines(spark, base, "line").withColumn("key", F.split("line", "\t").getItem(0))
-    numbered = text.number_lines(lines, "key", lambda d: d.checkpoint(eager=True))
-    got = [(r.line_no, r.key) for r in numbered.orderBy("line_no").collect()]
-    assert got == [(i + 1, k) for i, k in enumerate(keys)]
+    numbered = text.read_numbered_lines(spark, base, lambda d: d.checkpoint(eager=True))
+    got = [(r.line_no, r.line) for r in numbered.orderBy("line_no").collect()]
+    assert got == [(i + 1, f"{k}\t{499 - i}") for i, k in enumerate(keys)]
+
+
+def test_lines_are_numbered_as_they_stand(spark):
+    base = _folder(spark, "unsorted")
+    spark.createDataFrame([("c",), ("a",), ("b",)], "value string").coalesce(1).write.text(base)
+    numbered = text.read_numbered_lines(spark, base, lambda d: d.checkpoint(eager=True))
+    assert sorted(map(tuple, numbered.collect())) == [(1, "c"), (2, "a"), (3, "b")]
 
 
 def test_command_line_lists_every_job():
