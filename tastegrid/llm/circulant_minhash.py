@@ -136,17 +136,19 @@ def meetings_by_difference(texts: DataFrame, compared: DataFrame, threshold: int
                 n = [len(d) for d in apart]
                 near = [more * len(d) <= less * (len(x) + len(y)) for d, (x, y) in zip(apart, sets)]
                 few = [len(d) - (more * len(d) + less * (len(y) - len(x))) // (2 * more) for d, (x, y) in zip(apart, sets)]
-                columns = [np.repeat(c, n) for c in (*batch.columns[:3], [len(x) for x, _ in sets], n, near, few)]
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)].astype(np.int32)),
+                                                 pa.array(np.concatenate(apart).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.array(np.concatenate(apart).view(np.int64))],
-                    names=["first", "component", "leader", "size", "apart", "near", "few", "shingle"])
+                    [*batch.columns[:3], pa.array([len(x) for x, _ in sets]), pa.array(n), pa.array(near), pa.array(few), lists],
+                    names=["first", "component", "leader", "size", "apart", "near", "few", "shingles"])
 
     whole = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("text"))
     leading = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leading"))
     rows = cut(compared.join(whole, "first").join(leading, "leader")
                .select("first", "component", "leader", "text", "leading")
                .mapInArrow(run, "first long, component long, leader long, size long, apart long, near boolean, few long, "
-                            "shingle long"))
+                            "shingles array<long>"))
+    rows = rows.select("first", "component", "leader", "size", "apart", "near", "few", F.explode("shingles").alias("shingle"))
     met = rows.groupBy("leader", "shingle").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     rarest = Window.partitionBy("leader", "first").orderBy("n", "shingle")
