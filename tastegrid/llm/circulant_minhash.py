@@ -184,13 +184,14 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     sets = cut(signed.where("n_shingles > 0").groupBy(*alike).agg(
         F.min("doc_id").alias("first"), F.first("bands").alias("bands")))
 
-    rows = cut(sets.select("first", F.posexplode("bands").alias("band", "key")))
-    buckets = rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    crowd = rows.join(buckets, ["band", "key"])
+    # A bucket's key carries its band, so buckets of different bands stay apart.
+    rows = sets.select("first", F.posexplode("bands").alias("band", "key")).select("first", F.xxhash64("band", "key").alias("key"))
+    buckets = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    crowd = cut(rows.join(buckets, "key"))
     central = crowd.groupBy("first").agg(F.sum("n").alias("met"))
-    leaders = (crowd.join(central, "first").groupBy("band", "key")
+    leaders = (crowd.join(central, "first").groupBy("key")
                .agg(F.max(F.struct("met", F.xxhash64("first"), "first")).getField("first").alias("b")))
-    pairs = cut(crowd.join(leaders, ["band", "key"]).where("first <> b")
+    pairs = cut(crowd.join(leaders, "key").where("first <> b")
                 .select(F.col("first").alias("a"), "b").distinct())
     texts = cut(docs.join(crowd.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
                 .groupBy("doc_id").agg(F.min("text").alias("text")))
