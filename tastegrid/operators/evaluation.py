@@ -22,15 +22,15 @@ def holdout_split(likes: DataFrame, salt: str = SPLIT_SALT, buckets: int = SPLIT
     return likes.withColumn("side", side)
 
 
-def holdout_hits(test: DataFrame, lists: DataFrame, ks) -> DataFrame:
+def holdout_hits(test: DataFrame, lists: DataFrame, ks, on=("user_id", "business_id")) -> DataFrame:
     """(review_id, user_id, business_id, k, hit) for each test like and each k.
 
     ``lists`` is (user_id, business_id, rank) with each item once per user,
     so the left join never multiplies test rows; a user without a list
-    scores 0.
+    scores 0.  With ``on=("business_id",)`` one list serves all users.
     """
     ks_col = F.array(*[F.lit(int(k)) for k in ks])
-    joined = test.join(lists.select("user_id", "business_id", "rank"), ["user_id", "business_id"], "left")
+    joined = test.join(lists.select(*on, "rank"), list(on), "left")
     return (joined.select("review_id", "user_id", "business_id", "rank", F.explode(ks_col).alias("k"))
             .withColumn("hit", F.coalesce((F.col("rank") <= F.col("k")).cast("int"), F.lit(0)))
             .drop("rank"))

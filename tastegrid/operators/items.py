@@ -50,3 +50,12 @@ def slot_coverage(vectors: DataFrame) -> DataFrame:
         F.when(F.col("items") > 0, F.coalesce(F.col("col"), F.lit(0)) / F.col("items")).otherwise(F.lit(0.0))
         .cast("double").alias("share"),
     )
+
+
+def listing_overview(businesses: DataFrame) -> DataFrame:
+    """The main fields of every listing, with some of its attributes as columns of their own."""
+    attribute = F.col("attributes").getField
+    return businesses.select(
+        "business_id", "name", "categories", "latitude", "longitude", "stars", "open",
+        attribute("Price Range").alias("price_range"), attribute("Wi-Fi").alias("wi_fi"),
+        attribute("Ambience").alias("ambience"), attribute("Parking").alias("parking"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.config import BROADCAST_KEY_ROWS, BROADCAST_VECTOR_ROWS, LIKE_ABOVE, MORE_THAN
@@ -72,3 +72,17 @@ def likes_with_vectors(likes: DataFrame, vectors: DataFrame,
     """Each like with its item's vector."""
     return likes.join(small_side(vectors.select("business_id", "vector"), max_broadcast_rows),
                       "business_id", "inner")
+
+
+def most_liked(items: DataFrame, likes: DataFrame, left_out: DataFrame, k: int) -> DataFrame:
+    """(business_id, rank) of the ``k`` items with the most likes, ties by business_id.
+
+    ``left_out`` holds those of the likes that must not count.  They are subtracted per
+    business, so the like rows themselves are never joined.
+    """
+    votes = (likes.select("business_id", F.lit(1).alias("vote"))
+             .union(left_out.select("business_id", F.lit(-1).alias("vote")))
+             .groupBy("business_id").agg(F.sum("vote").alias("n")))
+    top = (items.select("business_id").join(votes, "business_id", "left")
+           .select("business_id", F.coalesce("n", F.lit(0)).alias("n")).orderBy(F.desc("n"), "business_id").limit(k))
+    return top.select("business_id", F.row_number().over(Window.orderBy(F.desc("n"), "business_id")).alias("rank"))

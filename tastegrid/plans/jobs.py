@@ -448,6 +448,22 @@ def recall_at_k_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.for_every_case(curve, [(k,) for k in ks], ("k",), ("users", "pass_01", "pass_02"))
 
 
+def compare_with_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout recall of profile matching beside that of one list of the most liked restaurants for all users."""
+    ks = (10, 50, 100, 200)
+    ctx = _ctx(spark, data_dir)
+    split, sums, vectors, keys = _holdout(ctx)
+    test = split.where(F.col("side") == "test")
+    area_likes = likes.in_area_likes(ctx.reviews, keys, ctx.like_above)
+    popular = F.broadcast(likes.most_liked(keys, area_likes, test, max(ks)))  # at most max(ks) rows
+    by_profile = evaluation.holdout_hits(test, _train_lists(ctx, sums, vectors, max(ks)), ks)
+    by_likes = evaluation.holdout_hits(test, popular, ks, on=("business_id",))
+    hits = by_profile.withColumn("method", F.lit("profile")).unionByName(by_likes.withColumn("method", F.lit("popular")))
+    table = evaluation.recall_summary(evaluation.recall_by_user(hits, ("method", "k")), ("method", "k"))
+    return evaluation.for_every_case(table, [(m, k) for m in ("profile", "popular") for k in ks], ("method", "k"),
+                                     ("users", "pass_01", "pass_02"))
+
+
 def penalty_divisor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout recall for several penalty divisors (0 = no penalty), one dot product per pair."""
     divisors = (0, 25, 50, 100, 200, 400)

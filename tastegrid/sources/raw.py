@@ -134,12 +134,18 @@ def probe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "probe_profiles")
 
 
-def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read JSON lines; pass a schema to skip inference and pin the layout."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+def json_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON lines by a declared schema: absent keys give nulls, a line that is no such object is an error."""
+    return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def import_json(spark: SparkSession, export_dir: str, data_dir: str) -> None:
+    """Turn the exports ``businesses.json`` and ``reviews.json`` into the Parquet tables that every job reads.
+
+    An existing table in ``data_dir`` is an error, never overwritten.
+    """
+    for name in ("businesses", "reviews"):
+        json_scan(spark, f"{export_dir.rstrip('/')}/{name}.json", SCHEMAS[name]).write.parquet(table_path(data_dir, name))
 
 
 def text_scan(spark: SparkSession, path: str, name: str = "value") -> DataFrame:
