@@ -56,6 +56,23 @@ def spans_batch(doc_ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.
                                       names=["doc_id", "first", "last"])
 
 
+def repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of (key, doc_id) rows sorted by key, those whose key another row has too; holds one row between batches."""
+    key, doc, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in batches:
+        key = np.r_[key, batch.column(0).to_numpy()]
+        doc = np.r_[doc, batch.column(1).to_numpy()]
+        if not len(key):
+            continue
+        same = key[1:] == key[:-1]
+        repeated = np.r_[seen, same] | np.r_[same, False]
+        out = repeated[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(key[:-1][out]), pa.array(doc[:-1][out])], names=["key", "doc_id"])
+        key, doc, seen = key[-1:], doc[-1:], bool(repeated[-1])
+    if seen:
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc)], names=["key", "doc_id"])
+
+
 def meet_by_key(pieces: DataFrame, handle: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Bring pieces with one key together and hand them on, many whole keys at a time.
 

@@ -1,9 +1,10 @@
 """Remove byte strings that occur earlier in the corpus, by a hash-compared suffix sort.
 
 A text is split at anchors: every 100-byte window is anchored at its lowest-ranked
-24-byte string, so copies of a window have the same anchor at the same place.  The
-consecutive windows of one anchor travel together as one piece of text and meet the
-pieces with the same anchor string.
+24-byte string, so copies of a window have the same anchor at the same place.  A first
+pass compares the anchor strings alone, as hashes.  Only around those that occur more
+than once does text travel: the consecutive windows of one anchor go together as one
+piece and meet the pieces with the same anchor string.
 
 There the suffixes that begin at the anchors are sorted.  Prefix polynomial hashes give
 the hash of any substring at once, so a binary search finds how far two suffixes agree,
@@ -27,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.arrays import TextSlice, mix, text_slices
-from tastegrid.llm.repeats import (SPAN_SCHEMA, common_names, covered, cut_documents, meet_by_key, runs, spans_batch)
+from tastegrid.llm.repeats import (SPAN_SCHEMA, common_names, covered, cut_documents, meet_by_key,
+                                     repeated_keys, runs, spans_batch)
 
 WINDOW = 100
 ANCHOR = 24
@@ -101,12 +103,22 @@ def _anchor_names(part: TextSlice) -> np.ndarray:
     return rank[np.r_[True, place[1:] != place[:-1]]] if len(place) else rank
 
 
-def cut_pieces(part: TextSlice, doc_ids: np.ndarray, common: np.ndarray) -> Pieces | None:
+def _piece_bounds(window: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Where in the list of windows the runs of one anchor begin."""
+    return np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (np.diff(window) > 1)][:len(window)])
+
+
+def cut_pieces(part: TextSlice, doc_ids: np.ndarray, common: np.ndarray,
+               wanted: np.ndarray | None = None) -> Pieces | None:
+    """The pieces of a slice of texts; with ``wanted``, only those with one of these anchor strings."""
     window, place, rank = anchors(part, common)
-    if not len(window):
-        return None
-    first = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (np.diff(window) > 1)])
+    first = _piece_bounds(window, place)
     size = np.diff(np.r_[first, len(window)])
+    if wanted is not None:
+        chosen = np.isin(rank[first].view(np.int64), wanted)
+        first, size = first[chosen], size[chosen]
+    if not len(first):
+        return None
     begin = window[first]
     text = np.searchsorted(part.offsets, begin, "right") - 1
     raw = part.data.tobytes()
@@ -241,6 +253,24 @@ def _spans(pieces: Pieces, later: np.ndarray) -> pa.RecordBatch:
     return spans_batch(pieces.doc[row[begin]], at[begin], at[end] + 1)
 
 
+def shared_anchors(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """(doc_id, keys): each document's anchor strings that anchor another piece too, there or elsewhere."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for part in text_slices(batch.column(1), SLICE_BYTES):
+                window, place, rank = anchors(part, common)
+                first = _piece_bounds(window, place)
+                text = part.first + np.searchsorted(part.offsets, window[first], "right") - 1
+                yield pa.RecordBatch.from_arrays([pa.array(rank[first].view(np.int64)), pa.array(ids[text])],
+                                                 names=["key", "doc_id"])
+
+    named = docs.mapInArrow(name, "key long, doc_id long")
+    repeated = named.repartition("key").sortWithinPartitions("key").mapInArrow(repeated_keys, "key long, doc_id long")
+    return repeated.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, first, last) runs of byte places whose 100 bytes also start earlier in the corpus.
 
@@ -253,7 +283,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column(1), SLICE_BYTES):
-                pieces = cut_pieces(part, ids[part.first:part.last], common)
+                wanted = batch.column(2).slice(part.first, part.last - part.first).flatten().to_numpy()
+                pieces = cut_pieces(part, ids[part.first:part.last], common, wanted)
                 if pieces is None:
                     continue
                 later = later_windows(pieces)
@@ -280,7 +311,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             pieces = Pieces(*(table.column(i).to_numpy().astype(np.int64) for i in range(5)), table.column(5).to_pylist())
             yield _spans(pieces, later_windows(pieces))
 
-    return meet_by_key(docs.mapInArrow(send, PIECE_SCHEMA), handle, SPAN_SCHEMA)
+    chosen = docs.join(shared_anchors(docs, common), "doc_id").select("doc_id", "text", "keys")
+    return meet_by_key(chosen.mapInArrow(send, PIECE_SCHEMA), handle, SPAN_SCHEMA)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

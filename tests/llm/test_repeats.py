@@ -82,6 +82,18 @@ def test_byte_repeats_equal_brute_force(spark, odd_texts, monkeypatch, slice_byt
     assert sorted(map(tuple, suffix_repeats.remove_repeats(docs).collect())) == brute_byte_repeats(rows)
 
 
+def test_keys_of_a_single_row_are_left_out():
+    import pyarrow as pa
+    from tastegrid.llm.repeats import repeated_keys
+    rows = [(1, 10), (2, 11), (2, 12), (2, 13), (3, 14), (4, 15), (4, 15)]
+    for size in range(1, 8):
+        batches = [pa.RecordBatch.from_pylist([{"key": k, "doc_id": d} for k, d in rows[i:i + size]])
+                   for i in range(0, len(rows), size)]
+        out = [(r["key"], r["doc_id"]) for b in repeated_keys(iter(batches)) for r in b.to_pylist()]
+        assert out == [(2, 11), (2, 12), (2, 13), (4, 15), (4, 15)]
+    assert not list(repeated_keys(iter([])))
+
+
 def test_colliding_hashes_change_nothing(monkeypatch):
     import numpy as np
     rows = [(i, t) for i, t in made_up_copies(3, 40) if t]
