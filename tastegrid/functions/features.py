@@ -114,20 +114,24 @@ def slot_labels() -> list[str]:
     return labels
 
 
-def encode_feature(feature: Feature, root: str = "attributes") -> list[Column]:
-    """Slot expressions (int 0/1) for one field."""
-    value = attribute(feature.path, root)
+def encode_value(feature: Feature, value: Column) -> list[Column]:
+    """Slot expressions (int 0/1) for one field's value."""
     if feature.levels is None:
         return [F.when(value, F.lit(1)).otherwise(F.lit(0))]
     return [F.when(value == F.lit(level), F.lit(1)).otherwise(F.lit(0)) for level in feature.levels]
 
 
+def encode_feature(feature: Feature, root: str = "attributes") -> list[Column]:
+    """Slot expressions (int 0/1) for one field of an attributes struct."""
+    return encode_value(feature, attribute(feature.path, root))
+
+
 def item_vector(root: str = "attributes") -> Column:
     """The 78-slot array<int> vector of a business's attributes struct."""
     slots = [s for f in FEATURES for s in encode_feature(f, root)]
     return F.array(*slots)
 
 
-def flattened_attributes(root: str = "attributes") -> list[Column]:
-    """Every encoded field as its own column, named by its path."""
-    return [attribute(f.path, root).alias(f.name) for f in FEATURES]
+def flat_item_vector() -> Column:
+    """The same vector from flattened attributes, one column per field."""
+    return F.array(*[s for f in FEATURES for s in encode_value(f, F.col(f"`{f.name}`"))])

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.config import BROADCAST_KEY_ROWS, BROADCAST_VECTOR_ROWS, LIKE_ABOVE, MORE_THAN
 from tastegrid.operators.joins import semi_join, small_side
 
 
+def real_day(text: str) -> Column:
+    """The day written as YYYY-MM-DD, or null when there is no such day."""
+    return F.when(F.col(text).rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+
+
 def distinct_reviews(reviews: DataFrame, columns=("review_id", "user_id", "business_id", "stars")) -> DataFrame:
     """One row per review_id.  Repeated rows are identical copies, so any one is kept.
 

@@ -46,3 +46,25 @@ def build_user_profiles(sums: DataFrame, more_than: int = MORE_THAN) -> DataFram
     """(user_id, n_likes, profile, sums) of users with more than ``more_than`` likes."""
     active = profiles_from_sums(active_sums(sums, more_than))
     return active.select("user_id", F.col("n").alias("n_likes"), "profile", "sums")
+
+
+def profile_drift(likes: DataFrame, vectors: DataFrame, since, more_than: int = MORE_THAN) -> DataFrame:
+    """(user_id, n_likes, n_recent, drift) of users with more than ``more_than`` likes.
+
+    ``likes`` carries ``day``; a like is recent when its day is later than ``since``.
+    ``drift`` is the Euclidean distance between the profile of the recent likes and that
+    of all likes, null without recent likes.
+    """
+    recent = F.coalesce(F.col("day") > F.lit(since).cast("date"), F.lit(False))
+    marked = likes_with_vectors(likes.select("user_id", "business_id", recent.alias("recent")), vectors)
+    halves = (vector_sums(marked, ["user_id", "recent"]).groupBy("user_id").pivot("recent", [True, False])
+              .agg(F.first("sums").alias("sums"), F.first("n").alias("n")))
+    new, n_new = F.col("true_sums"), F.coalesce("true_n", F.lit(0))
+    n_all = n_new + F.coalesce("false_n", F.lit(0))
+    none = F.array_repeat(F.lit(0).cast("long"), N_SLOTS)
+    sums = F.zip_with(F.coalesce(new, none), F.coalesce("false_sums", none), lambda a, b: a + b)
+    active = halves.select("user_id", n_all.alias("n_likes"), n_new.alias("n_recent"), new.alias("new"),
+                           sums.alias("sums")).where(F.col("n_likes") > more_than)
+    gaps = F.zip_with("new", "sums", lambda a, b: F.pow(a / F.col("n_recent") - b / F.col("n_likes"), F.lit(2.0)))
+    drift = F.when(F.col("n_recent") > 0, F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)))
+    return active.select("user_id", "n_likes", "n_recent", drift.alias("drift"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.config import DIVISOR, TOP_K
+from tastegrid.config import BROADCAST_VECTOR_ROWS, DIVISOR, TOP_K
 from tastegrid.functions.features import N_SLOTS
+from tastegrid.operators.joins import small_side
 from tastegrid.operators.scoring import Variant, all_pair_dots, top_k_items
 from tastegrid.operators.ordering import ordered_positions
 
@@ -89,3 +90,19 @@ def rank_for_profile(probes: DataFrame, vectors: DataFrame, checkpoint, toleranc
     ranked = ordered_positions(scored, ["profile_id"], [F.col("rounded").desc(), F.col("business_id").asc()],
                                checkpoint)
     return ranked.select("profile_id", "business_id", "score", F.col("position").cast("int").alias("rank"))
+
+
+def recommendation_reasons(lists: DataFrame, users: DataFrame, vectors: DataFrame, top: int = 3) -> DataFrame:
+    """(user_id, rank, reason, business_id, slot, share): the features that speak most for each recommendation.
+
+    These are the features of the item that the largest shares of the user's likes have,
+    ties by slot.  A recommendation that shares none with the likes has no rows.
+    """
+    joined = (lists.select("user_id", "rank", "business_id").join(users.select("user_id", "sums", "n"), "user_id")
+              .join(small_side(vectors.select("business_id", "vector"), BROADCAST_VECTOR_ROWS), "business_id"))
+    slots = F.transform("sums", lambda s, i: F.struct((-s).alias("less"), i.alias("slot")))
+    shared = F.filter(slots, lambda x: (x["less"] < 0) & (F.get("vector", x["slot"]) == 1))
+    reasons = joined.select("user_id", "rank", "business_id", "n",
+                            F.posexplode(F.slice(F.array_sort(shared), 1, top)).alias("at", "why"))
+    return reasons.select("user_id", "rank", (F.col("at") + 1).alias("reason"), "business_id",
+                          F.col("why.slot").alias("slot"), (-F.col("why.less") / F.col("n")).alias("share"))

@@ -246,7 +246,7 @@ def cell_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------- ranking
-def _scoring_inputs(ctx: RecommenderData):
+def scoring_inputs(ctx: RecommenderData):
     """Checkpointed (users, vectors, keys) plus their row counts for block sizing."""
     keys = ctx.cut(ctx.area_keys)
     vectors = ctx.cut(ctx.vectors)
@@ -258,14 +258,14 @@ def _scoring_inputs(ctx: RecommenderData):
 def score_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active user scored against every in-area restaurant."""
     ctx = _ctx(spark, data_dir)
-    users, vectors, _, nu, ni = _scoring_inputs(ctx)
+    users, vectors, _, nu, ni = scoring_inputs(ctx)
     return ranking.score_all_pairs(users, vectors, nu, ni)
 
 
 def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's k best in-area restaurants by profile match alone."""
     ctx = _ctx(spark, data_dir)
-    users, vectors, _, nu, ni = _scoring_inputs(ctx)
+    users, vectors, _, nu, ni = scoring_inputs(ctx)
     return ranking.recommend_top_k(users, vectors, ctx.k, nu, ni)
 
 
@@ -303,7 +303,7 @@ def recommend_for_user(spark: SparkSession, data_dir: str, user_id: str | None =
 
 def adjusted_lists(ctx: RecommenderData):
     """(crowding-adjusted lists, area keys) computed without saving intermediates."""
-    users, vectors, keys, nu, ni = _scoring_inputs(ctx)
+    users, vectors, keys, nu, ni = scoring_inputs(ctx)
     cands = ranking.candidates_with_counts(vectors, keys, ranking.single_hour_counts(ctx.at_hour), 1)
     return ranking.recommend_adjusted(users, cands, ctx.k, ctx.divisor, nu, ni), keys
 
@@ -318,7 +318,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, more_than: int =
 def recommend_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship lists for every hour of day, from one set of dot products; saved by hour."""
     ctx = _ctx(spark, data_dir)
-    users, vectors, keys, nu, ni = _scoring_inputs(ctx)
+    users, vectors, keys, nu, ni = scoring_inputs(ctx)
     hourly = activity.hourly_count_arrays(ctx.hour_counts)
     cands = ranking.candidates_with_counts(vectors, keys, hourly, 24)
     recs = ranking.recommend_all_hours(users, cands, ctx.k, ctx.divisor, nu, ni)
@@ -346,7 +346,7 @@ def item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active user, how far the crowding penalty moves the list from plain matching."""
     ctx = _ctx(spark, data_dir)
-    users, vectors, keys, nu, ni = _scoring_inputs(ctx)
+    users, vectors, keys, nu, ni = scoring_inputs(ctx)
     cands = ranking.candidates_with_counts(vectors, keys, ranking.single_hour_counts(ctx.at_hour), 1)
     both = top_k_items(users, cands, ctx.k, [Variant(0, 0), Variant(1, ctx.divisor, 0)], N_SLOTS,
                        n_counts=1, n_users=nu, n_items=ni)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.functions.features import CATEGORICAL_LEVELS, FEATURES
 from tastegrid.operators.ordering import ordered_positions
 
 _ID = r"([^,()\s]+)"
@@ -21,6 +22,12 @@ ID_VECTOR = rf"^\({_ID},List\(((?:-?\d+(?:, -?\d+)*)?)\)\)$"
 # '((hour,cell),n)'
 HOUR_CELL_COUNT = rf"^\(\({_INT},{_INT}\),{_INT}\)$"
 
+# '[id,latitude,longitude]'; a missing coordinate is written null
+_NUMBER = r"(null|-?\d+(?:\.\d+)?(?:E-?\d+)?)"
+ID_POINT = rf"^\[([^,\[\]\s]+),{_NUMBER},{_NUMBER}\]$"
+# '[id,a1,a2,...]' with one value for every attribute field
+ID_ATTRIBUTES = rf"^\[([^,\[\]\s]+)((?:,[^,\[\]]*){{{len(FEATURES)}}})\]$"
+
 
 def write_lines(lines: DataFrame, path: str, column: str = "value") -> None:
     """Write one text line per row (fails if ``path`` exists)."""
@@ -77,6 +84,50 @@ def parse_hour_cell_count(lines: DataFrame):
     return parsed, lines.where(~ok)
 
 
+def _bracketed(*values: Column) -> Column:
+    written = [F.coalesce(v.cast("string"), F.lit("null")) for v in values]
+    return F.concat(F.lit("["), F.concat_ws(",", *written), F.lit("]")).alias("value")
+
+
+def format_id_point(df: DataFrame) -> DataFrame:
+    return df.select(_bracketed(F.col("business_id"), F.col("latitude"), F.col("longitude")))
+
+
+def format_id_attributes(flat: DataFrame) -> DataFrame:
+    """Lines of flattened attributes; the layout holds known levels only, so any other value is written null."""
+    values = []
+    for f in FEATURES:
+        value = F.col(f"`{f.name}`")
+        values.append(value if f.levels is None else F.when(value.isin(*CATEGORICAL_LEVELS[f.name]), value))
+    return flat.select(_bracketed(F.col("business_id"), *values))
+
+
+def parse_id_point(lines: DataFrame):
+    """(parsed (business_id, latitude, longitude), rejected lines)."""
+    ok = _match(F.col("value"), ID_POINT)
+    parsed = lines.where(ok).select(
+        F.regexp_extract("value", ID_POINT, 1).alias("business_id"),
+        *[F.regexp_extract("value", ID_POINT, i).try_cast("double").alias(name)
+          for i, name in ((2, "latitude"), (3, "longitude"))])
+    return parsed, lines.where(~ok)
+
+
+def parse_id_attributes(lines: DataFrame):
+    """(parsed business_id and one typed column per attribute field, rejected lines)."""
+    ok = _match(F.col("value"), ID_ATTRIBUTES)
+    split = lines.where(ok).select(F.regexp_extract("value", ID_ATTRIBUTES, 1).alias("business_id"),
+                                   F.split(F.regexp_extract("value", ID_ATTRIBUTES, 2), ",", -1).alias("fields"))
+
+    def typed(i: int) -> Column:
+        text, levels = F.col("fields")[i + 1], FEATURES[i].levels
+        if levels is None:
+            return F.when(text == "true", True).when(text == "false", False)
+        return text.try_cast("bigint") if isinstance(levels[0], int) else F.when(text != "null", text)
+
+    parsed = split.select("business_id", *[typed(i).alias(f.name) for i, f in enumerate(FEATURES)])
+    return parsed, lines.where(~ok)
+
+
 def write_key_value(df: DataFrame, key: str, value: str | Column, path: str) -> None:
     """Key-sorted 'key<TAB>value' lines, the classic batch output format.
 
