@@ -57,7 +57,10 @@ def spans_batch(doc_ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.
 
 
 def repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of (key, doc_id) rows sorted by key, those whose key another row has too; holds one row between batches."""
+    """Of (key, doc_id) rows sorted by key, those whose key is negative or that of another row too.
+
+    Holds one row between batches.
+    """
     key, doc, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), False
     for batch in batches:
         key = np.r_[key, batch.column(0).to_numpy()]
@@ -65,7 +68,7 @@ def repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not len(key):
             continue
         same = key[1:] == key[:-1]
-        repeated = np.r_[seen, same] | np.r_[same, False]
+        repeated = np.r_[seen, same] | np.r_[same, False] | (key < 0)
         out = repeated[:-1]
         yield pa.RecordBatch.from_arrays([pa.array(key[:-1][out]), pa.array(doc[:-1][out])], names=["key", "doc_id"])
         key, doc, seen = key[-1:], doc[-1:], bool(repeated[-1])

@@ -267,7 +267,9 @@ def shared_anchors(docs: DataFrame, common: np.ndarray) -> DataFrame:
                                                  names=["key", "doc_id"])
 
     named = docs.mapInArrow(name, "key long, doc_id long")
-    repeated = named.repartition("key").sortWithinPartitions("key").mapInArrow(repeated_keys, "key long, doc_id long")
+    # Common strings have negative keys and are known to be repeated, so they are dealt out by document.
+    dealt = named.repartition(F.when(F.col("key") < 0, F.col("doc_id")).otherwise(F.col("key")))
+    repeated = dealt.sortWithinPartitions("key").mapInArrow(repeated_keys, "key long, doc_id long")
     return repeated.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
