@@ -10,6 +10,10 @@ be worked out.
 Replaced: payment card numbers (Luhn check digit, 13 to 19 digits, plain or in
 groups), North American telephone numbers, US social security numbers, IPv4
 addresses, calendar dates from 1900 to 2099 and the local part of e-mail addresses.
+
+Numbers that stand side by side can be read in several ways.  Values in their usual
+layout are found first, from left to right; what remains is searched for cards in
+other groups of digits, the longest first.
 """
 
 from __future__ import annotations
@@ -32,10 +36,12 @@ NUMBERS = re.compile(r"""
     (?<![\w.])(?:
       (?P<date>\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}|\d\d-\d\d-\d{4})(?![\w/-]|\.\d)
     | (?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?!\w|\.\d)
-    | (?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
-    | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-])
-    | (?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
+    | (?: (?P<ssn>\d{3}-\d\d-\d{4})
+        | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})
+        | (?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})
+      )(?!\w|-[^\W\d])
     )""", re.VERBOSE | re.ASCII)
+GROUPED_CARD = re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w|-[^\W\d])", re.ASCII)
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+(?=@(?:[\w-]+\.)+[^\W\d_]{2,})")
 TEXT_COLUMNS = "n_cards long, n_phones long, n_ids long, n_addresses long, n_dates long, n_emails long"
 _KINDS = ("card", "phone", "ssn", "ip", "date", "email")
@@ -176,18 +182,48 @@ class Pseudonyms:
         """The text with every valid value replaced, and how many of each kind."""
         counts = dict.fromkeys(_KINDS, 0)
 
-        def number(m: re.Match) -> str:
-            new = getattr(self, m.lastgroup)(m[0])
-            counts[m.lastgroup] += new is not None
-            return m[0] if new is None else new
-
         def address(m: re.Match) -> str:
             counts["email"] += 1
             return self.email(m[0])
 
         if "@" in text:
             text = EMAIL.sub(address, text)
-        return NUMBERS.sub(number, text), counts
+        parts, done, at = [], 0, 0
+        while m := NUMBERS.search(text, at):
+            new = getattr(self, m.lastgroup)(m[0])
+            if new is None:
+                at = m.start() + 1
+                continue
+            counts[m.lastgroup] += 1
+            parts += self.grouped_cards(text[done:m.start()], counts), new
+            done = at = m.end()
+        parts.append(self.grouped_cards(text[done:], counts))
+        return "".join(parts), counts
+
+    def grouped_cards(self, text: str, counts: dict[str, int]) -> str:
+        """Replace cards in any groups of digits.
+
+        A run of digits that is no card may hold one beside other numbers.  Inside it
+        only groups of three or more digits count, or most lists of small numbers
+        would hold a "card" by chance.
+        """
+        parts, done, at, tried = [], 0, 0, 0
+        while m := GROUPED_CARD.search(text, at):
+            run, new = m[0], None
+            if m.start() >= tried:
+                new = self.card(run)
+            while new is None and sum(c in DIGITS for c in run) >= 13:
+                if min(map(len, re.split("[ -]", run))) >= 3:
+                    new = self.card(run)
+                if new is None:
+                    run = run[:max(run.rfind(" "), run.rfind("-"), 0)]
+            if new is None:
+                at, tried = m.start() + 1, max(tried, m.end())
+                continue
+            counts["card"] += 1
+            parts += text[done:m.start()], new
+            done = at = m.start() + len(run)
+        return "".join([*parts, text[done:]])
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

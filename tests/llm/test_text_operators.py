@@ -176,6 +176,29 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymise(docs, "other").collect()[2].text != new
 
 
+@pytest.mark.parametrize("text, value, kind", [
+    # Personal numbers made up for this test, each beside another number.
+    ("4111 1111 1111 1111 09/27", "4111 1111 1111 1111", "card"),
+    ("4111-1111-1111-1111-123", "4111-1111-1111-1111", "card"),
+    ("2023 4111 1111 1111 1111", "4111 1111 1111 1111", "card"),
+    ("3782 822463 10005 1234", "3782 822463 10005", "card"),
+    ("41111111 11111111 09/27", "41111111 11111111", "card"),
+    ("in 2023 415-555-0188", "415-555-0188", "phone"),
+    ("415-555-0188-2023", "415-555-0188", "phone"),
+    ("in 2023 078-05-1120", "078-05-1120", "ssn"),
+])
+def test_personal_numbers_beside_other_numbers(text, value, kind):
+    names = pseudonyms.Pseudonyms("key")
+    new, counts = names.replace(text)
+    assert new == text.replace(value, names.replace(value)[0]) != text
+    assert counts == dict.fromkeys(counts, 0) | {kind: 1}
+
+
+def test_lists_of_small_numbers_stay():
+    text = "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20 21 22 23 24 25"
+    assert pseudonyms.Pseudonyms("key").replace(text)[0] == text
+
+
 # -- chat windows -------------------------------------------------------------------
 @pytest.mark.parametrize("budget", [5, 40, 2048])
 def test_chat_windows_read_back_to_the_turns(spark, budget):
