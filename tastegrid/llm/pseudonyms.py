@@ -105,14 +105,24 @@ class Pseudonyms:
         return relay(text, new + luhn_digit(new))
 
     def phone(self, text: str) -> str | None:
-        """Area and exchange codes begin with 2 to 9, in the original and in the pseudonym."""
+        """Area and exchange codes in use begin with 2 to 9, in the original and in the pseudonym.
+
+        Other codes count only where +1 or brackets mark a telephone number.  They are
+        permuted among themselves, so a number in use has one pseudonym in every layout.
+        """
         digits = re.sub(r"\D", "", text)
         area, exchange, line = int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
-        if area < 200 or exchange < 200:
+        if area >= 200 and exchange >= 200:
+            codes = (area - 200) * 800 + exchange - 200
+            codes, line = divmod(self.feistel.permute("phone", 800 * 800 * 10_000, codes * 10_000 + line), 10_000)
+            area, exchange = codes // 800 + 200, codes % 800 + 200
+        elif text[0] == "+" or "(" in text:
+            codes = area * 1000 + exchange if area < 200 else 200_000 + (area - 200) * 200 + exchange
+            codes, line = divmod(self.feistel.permute("phone", 360_000 * 10_000, codes * 10_000 + line), 10_000)
+            area, exchange = divmod(codes, 1000) if codes < 200_000 else (codes // 200 - 800, codes % 200)
+        else:
             return None
-        value = self.feistel.permute("phone", 800 * 800 * 10_000, ((area - 200) * 800 + exchange - 200) * 10_000 + line)
-        codes, line = divmod(value, 10_000)
-        return relay(text, f"{digits[:-10]}{codes // 800 + 200}{codes % 800 + 200}{line:04d}")
+        return relay(text, f"{digits[:-10]}{area:03d}{exchange:03d}{line:04d}")
 
     def ssn(self, text: str) -> str | None:
         area, group, serial = map(int, text.split("-"))

@@ -194,6 +194,19 @@ def test_personal_numbers_beside_other_numbers(text, value, kind):
     assert counts == dict.fromkeys(counts, 0) | {kind: 1}
 
 
+def test_marked_phone_numbers_with_any_code():
+    # Telephone numbers made up for this test.
+    names = pseudonyms.Pseudonyms("key")
+    codes = [(a, e) for a in (0, 17, 199, 200, 201, 555, 999) for e in (0, 99, 199, 200, 555, 999)]
+    new = {names.replace(f"+1 ({a:03d}) {e:03d}-7713")[0] for a, e in codes}
+    assert len(new) == len(codes) and all(len(n) == 17 for n in new)
+    assert not new & {f"+1 ({a:03d}) {e:03d}-7713" for a, e in codes}
+    in_use = [n for n in new if n[4] >= "2" and n[9] >= "2"]
+    assert len(in_use) == sum(a >= 200 and e >= 200 for a, e in codes)
+    assert names.phone("(017) 555-7713")[1:4] == names.phone("+1 017 555 7713")[3:6]
+    assert names.replace("017-555-7713")[0] == "017-555-7713"
+
+
 def test_lists_of_small_numbers_stay():
     text = "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20 21 22 23 24 25"
     assert pseudonyms.Pseudonyms("key").replace(text)[0] == text
