@@ -207,6 +207,16 @@ def test_marked_phone_numbers_with_any_code():
     assert names.replace("017-555-7713")[0] == "017-555-7713"
 
 
+def test_dates_before_a_time_stay_linked():
+    # Dates made up for this test.
+    names = pseudonyms.Pseudonyms("key")
+    new = names.replace("1980-02-29")[0]
+    for after in ("T10:00", " 10:00", ".", ". Then", ""):
+        assert names.replace("1980-02-29" + after)[0] == new + after
+    for after in ("Tx", "x", "-1", "/1", ".1"):
+        assert names.replace("1980-02-29" + after)[0] == "1980-02-29" + after
+
+
 def test_lists_of_small_numbers_stay():
     text = "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20 21 22 23 24 25"
     assert pseudonyms.Pseudonyms("key").replace(text)[0] == text
