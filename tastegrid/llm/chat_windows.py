@@ -1,9 +1,9 @@
 """Format conversations as training windows of a token budget, and read them back.
 
 A window holds whole turns.  Running token totals decide how many turns fit; the
-next window starts at the turn that did not.  Each window begins with the
-conversation's system turns, then repeats the latest earlier turns within a
-smaller budget as context.  Only an assistant turn's first appearance counts for
+next window starts at the turn that did not.  Each window begins with all system
+turns so far, then repeats the latest earlier turns as context, within what the
+system turns leave of a smaller budget.  Only an assistant turn's first appearance counts for
 the loss: the loss mask covers its text and nothing else.
 
 Template: ``<s>`` opens a window, a system turn is ``<<SYS>>text<</SYS>>``, a user
@@ -86,10 +86,11 @@ def read_window(text: str) -> list[tuple[str, str]]:
 def cut_windows(turns: Iterator[Turn], budget: int, context_budget: int) -> Iterator[tuple[list[Turn], list[Turn]]]:
     """(repeated turns, new turns) of each window of one conversation.
 
-    A turn larger than the budget still goes in whole, into a window of its own.
-    System turns are repeated while they fit in the context budget.
+    Every window repeats the earlier system turns, equal ones once.  Where they and the
+    next turn exceed the budget together, that turn still goes in whole, into a window
+    with the system turns and nothing else.
     """
-    system: list[Turn] = []
+    system: dict[Turn, None] = {}
     recent: deque[Turn] = deque()
     repeated: list[Turn] = []
     new: list[Turn] = []
@@ -97,12 +98,8 @@ def cut_windows(turns: Iterator[Turn], budget: int, context_budget: int) -> Iter
     for turn in turns:
         if new and total + turn.tokens > budget:
             yield repeated, new
-            room = min(context_budget, budget - turn.tokens)
-            repeated = []
-            for old in system:
-                if old.tokens <= room:
-                    repeated.append(old)
-                    room -= old.tokens
+            repeated = list(system)
+            room = min(context_budget, budget - turn.tokens) - sum(t.tokens for t in system)
             history = []
             for old in reversed(recent):
                 if old.tokens > room:
@@ -114,8 +111,7 @@ def cut_windows(turns: Iterator[Turn], budget: int, context_budget: int) -> Iter
         new.append(turn)
         total += turn.tokens
         if turn.role == "system":
-            if sum(t.tokens for t in system) + turn.tokens <= context_budget:
-                system.append(turn)
+            system[turn] = None
         else:
             recent.append(turn)
             while len(recent) > 1 and sum(t.tokens for t in recent) > context_budget:

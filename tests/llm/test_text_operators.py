@@ -244,5 +244,20 @@ def test_chat_windows_read_back_to_the_turns(spark, budget):
         assert got[c].turns_sha256 == sha("".join(f"{r}\n{x}\n" for _, r, x in turns))
         assert (got[c].loss_chars, got[c].loss_sha256) == (len(loss), sha(loss))
     for w in windows.collect():
-        assert w.n_tokens <= budget or len(chat_windows.read_window(w.text)) == 1
+        turns = chat_windows.read_window(w.text)
+        repeated, new = turns[:w.n_repeated], turns[w.n_repeated:]
+        assert w.n_tokens <= budget or len(new) == 1 and all(role == "system" for role, _ in repeated)
         assert len(w.text) >= max([s.end for s in w.loss], default=0)
+
+
+@pytest.mark.parametrize("system, following", [(10, 90), (60, 30), (60, 70), (150, 30), (20, 150)])
+def test_every_window_begins_with_the_system_turn(system, following):
+    # Chat turns made up for this test; a window has 100 tokens, 25 of them for context.
+    turns = [chat_windows.Turn("system", "rules", system)]
+    turns += [chat_windows.Turn("user", str(i), n) for i, n in enumerate([5, following, 5, following, 5, 5])]
+    windows = list(chat_windows.cut_windows(iter(turns), 100, 25))
+    assert [t for _, new in windows for t in new] == turns and len(windows) > 1
+    for number, (repeated, new) in enumerate(windows):
+        assert [*repeated, *new][0] == turns[0] and [*repeated, *new].count(turns[0]) == 1
+        if sum(t.tokens for t in [*repeated, *new]) > 100:
+            assert len(new) == 1 and repeated == turns[:1 if number else 0]
