@@ -4,8 +4,10 @@
 DataFrame; ``run`` applies them to the documents of a data folder and writes each
 result before the next step reads it, so no step repeats the work of an earlier one.
 
-Rows with a null text go in the near-duplicate step only if they repeat a doc_id;
-otherwise they pass every filter and end without tokens.
+In the near-duplicate step rows without a doc_id pass.  Rows that repeat a doc_id are
+judged together, by the smallest text of that id, and of those with the same text one
+stays.  Rows with a null text go there only if they repeat a doc_id; otherwise they
+pass every filter and end without tokens.
 """
 
 from __future__ import annotations
@@ -27,9 +29,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
+    """Keep the document with the smallest doc_id of every group of near duplicates, once, and rows without a doc_id."""
     groups = circulant_minhash.near_duplicates(docs, threshold=80)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

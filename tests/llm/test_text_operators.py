@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tastegrid.llm import arrays, bpe, chat_windows, circulant_minhash, maxscore, pseudonyms, secret_scan
 
 from .conftest import sha, words
@@ -74,6 +75,17 @@ def test_near_duplicates_of_documents(spark, sf001):
     assert got == brute_components(rows, 85)
 
 
+def test_pipeline_keeps_rows_without_id_and_one_copy_of_each_id(spark):
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, base), (1, base), (2, base), (2, base), (3, "one text"), (3, "other text"), (4, None), (4, None),
+            (None, base), (None, base), (None, None)]
+    docs = spark.createDataFrame([(text, i, "x") for i, text in rows], "text string, doc_id long, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, base), (3, "one text"), (3, "other text"), (4, None), (None, base), (None, base), (None, None)], key=str)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert circulant_minhash.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
