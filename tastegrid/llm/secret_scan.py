@@ -2,7 +2,7 @@
 
 Known shapes are password and token assignments, access key ids and long
 hexadecimal strings.  Beyond them, every other long run of key characters is
-tested.  Its encoding (digits, hexadecimal, base 32 or base 64) is inferred from
+tested.  Its encoding (digits, hexadecimal, base 32, 36 or 64) is inferred from
 its characters, and three tests ask whether it could be random in that encoding:
 a chi-squared test of how evenly the characters occur, a runs test of how they
 alternate around the middle of the alphabet, and their serial correlation.
@@ -36,9 +36,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SECRET_SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_random long"
 
 ALPHABETS = ("0123456789", "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+             "0123456789abcdefghijklmnopqrstuvwxyz", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
 # How uneven ordinary text is in each alphabet: size x sum of squared shares - 1.
-TEXT_UNEVENNESS = {10: 1.0, 16: 1.5, 32: 1.2, 64: 3.0}
+TEXT_UNEVENNESS = {10: 1.0, 16: 1.5, 32: 1.2, 36: 1.6, 64: 3.0}
 RANDOM_LEVEL = 0.001
 FALSE_DISCOVERY_RATE = 0.01
 

@@ -158,6 +158,15 @@ def test_secret_spans(spark):
     assert rows[1].base_sha256 == sha(",".join(map(str, known)))
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+def test_random_keys_of_one_letter_case_and_digits(letters):
+    # Random keys made up for this test.
+    rng = np.random.default_rng(5)
+    for size in (40, 64, 100):
+        keys = ["".join(rng.choice(list(letters + "0123456789"), size)) for _ in range(300)]
+        assert sum(len(secret_scan.random_strings(key, [])) for key in keys) >= 290
+
+
 # -- pseudonyms --------------------------------------------------------------------
 def test_feistel_is_one_to_one():
     cipher = pseudonyms.Feistel(b"key")
