@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; each partition counts its own."""
+    return df.count() <= max_rows
 
 
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:

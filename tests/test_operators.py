@@ -162,3 +162,10 @@ def test_rank_for_profile_matches_brute_force(spark):
                          if so > sc + 1e-9 or (abs(so - sc) <= 1e-9 and o < b))
             assert got[(pid, b)][1] == better + 1
             assert math.isclose(got[(pid, b)][0], sc, abs_tol=1e-9)
+
+
+def test_size_check_sends_no_rows_to_one_task(spark, monkeypatch):
+    from tastegrid.operators.joins import has_at_most
+    df = spark.range(0, 100, 1, 4)
+    monkeypatch.setattr(type(df), "limit", lambda *_: pytest.fail("a limit gathers the rows of all partitions"))
+    assert has_at_most(df, 100) and not has_at_most(df, 99)
