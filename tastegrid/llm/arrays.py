@@ -44,6 +44,20 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+class NumberedWords(NamedTuple):
+    """Words of a slice: a number for each, equal for equal words only; where each text's words begin; the words."""
+
+    numbers: np.ndarray
+    offsets: np.ndarray
+    words: pa.Array
+
+    def join(self, keep: np.ndarray) -> pa.Array:
+        """Each text's words where ``keep`` is true, joined by one space."""
+        ends = np.r_[0, np.cumsum(keep)][self.offsets]
+        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), self.words.filter(pa.array(keep)))
+        return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a text column into runs of rows of about ``max_bytes``; a null counts as an empty text.
 
@@ -78,10 +92,9 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def split_words(part: TextSlice, fold_case: bool = False) -> Words:
-    """Find and hash the words of a slice; ``fold_case`` lower-cases A to Z first."""
-    data, offsets = part.data, part.offsets
-    inner = offsets[1:-1]
+def _word_bounds(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; a word never runs from one text into the next."""
+    data, inner = part.data, part.offsets[1:-1]
     inner = inner[(inner > 0) & (inner < len(data))]
     word = np.zeros(len(data) + 2, bool)
     np.logical_not(SPACE[data], out=word[1:-1])
@@ -89,7 +102,23 @@ def split_words(part: TextSlice, fold_case: bool = False) -> Words:
     split = inner[word[inner] & word[inner + 1]]  # two texts that touch without a space
     begins[split] = True
     ends[split] = True
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(ends)
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def word_numbers(part: TextSlice) -> NumberedWords:
+    """Number the different words of a slice by comparing the words themselves."""
+    starts, ends = _word_bounds(part)
+    bounds = np.r_[0, np.cumsum(ends - starts)]
+    words = pa.Array.from_buffers(pa.large_string(), len(starts),
+                                  [None, pa.py_buffer(bounds), pa.py_buffer(part.data[~SPACE[part.data]])])
+    numbers = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return NumberedWords(numbers, np.searchsorted(starts, part.offsets), words)
+
+
+def split_words(part: TextSlice, fold_case: bool = False) -> Words:
+    """Find and hash the words of a slice; ``fold_case`` lower-cases A to Z first."""
+    data, offsets = part.data, part.offsets
+    starts, ends = _word_bounds(part)
     if not len(starts):
         return Words(starts, ends, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
     lengths = ends - starts

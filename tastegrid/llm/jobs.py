@@ -6,12 +6,14 @@ Every job is a function ``(spark, data_dir) -> DataFrame`` over whole tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm import benchmark_leaks as benchmark
-from tastegrid.llm import (bpe, circulant_minhash, line_crf, maxscore, pseudonyms, recompression, secret_scan,
-                           suffix_repeats)
+from tastegrid.llm import (bitplane_clusters, bpe, circulant_minhash, line_crf, maxscore, pseudonyms, recompression,
+                           secret_scan, suffix_repeats, warc)
+from tastegrid.session import shared_dir
 
 PSEUDONYM_KEY = "TASTEGRID_PSEUDONYM_KEY"
 
@@ -71,3 +73,14 @@ def word_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occur earlier in the corpus."""
     return suffix_repeats.remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and listed from them, with equal payloads stored once."""
+    return warc.archived_pages(_table(spark, data_dir, "pages"), f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings after five rounds of k-means, with exact distances."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return bitplane_clusters.describe_clusters(*bitplane_clusters.cluster_vectors(vectors, k=40, rounds=5))
