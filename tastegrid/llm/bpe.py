@@ -8,7 +8,8 @@ neighbours are queued, and queue entries whose symbols have changed since are
 skipped.  Decoding joins the symbols' strings.
 
 Words repeat far more often than they are new, so each Python worker keeps the
-encodings of the words it has met, up to a fixed number, and clears them then.
+encodings of words it has met, up to a fixed size; those not met again for long are
+dropped first.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ import hashlib
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-WORDS_KEPT = 1_000_000
+KEPT_BYTES = 96 << 20
+ENTRY_BYTES = 220  # what Python needs for an entry besides its letters
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -58,74 +61,76 @@ class BpeTokenizer:
         """Apply the merges to one word, lowest rank first and leftmost among equals."""
         parts = [self.symbols[b] for b in word.encode()]
         parts[-1] += self.suffix
-        before = list(range(-1, len(parts) - 1))
-        after = [*range(1, len(parts)), -1]
-        queue: list[tuple[int, int, str, str]] = []
-
-        def offer(left: int, right: int) -> None:
-            rank = self.ranks.get((parts[left], parts[right]))
-            if rank is not None:
-                heapq.heappush(queue, (rank, left, parts[left], parts[right]))
-
-        for i in range(len(parts) - 1):
-            offer(i, i + 1)
+        before, after = list(range(-1, len(parts) - 1)), [*range(1, len(parts)), -1]
+        rank_of = self.ranks.get
+        queue = [(rank, left, *pair) for left, pair in enumerate(zip(parts, parts[1:])) if (rank := rank_of(pair)) is not None]
+        heapq.heapify(queue)
         while queue:
             _, left, a, b = heapq.heappop(queue)
             right = after[left]
             if right < 0 or parts[left] != a or parts[right] != b:
                 continue  # one of the two has been merged since
-            parts[left], parts[right] = a + b, ""
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-                offer(left, after[left])
-            if before[left] >= 0:
-                offer(before[left], left)
+            joined = a + b
+            parts[left], parts[right] = joined, ""
+            after[left] = right = after[right]
+            if right >= 0:
+                before[right] = left
+                if (rank := rank_of((joined, parts[right]))) is not None:
+                    heapq.heappush(queue, (rank, left, joined, parts[right]))
+            if (right := before[left]) >= 0 and (rank := rank_of((parts[right], joined))) is not None:
+                heapq.heappush(queue, (rank, right, parts[right], joined))
         return [p for p in parts if p]
 
-    def encode_word(self, word: str) -> tuple[str, str]:
-        """Token ids as text, and the decoded form; symbols outside the vocabulary are dropped."""
-        ids = [self.vocab[p] for p in self.merge(word) if p in self.vocab]
-        return " ".join(map(str, ids)), " ".join(self.strings[i] for i in ids)
+    def encode_word(self, word: str) -> str:
+        """Token ids as text; symbols outside the vocabulary are dropped."""
+        return " ".join([str(self.vocab[p]) for p in self.merge(word) if p in self.vocab])
 
-    def tokens(self, text: str) -> tuple[str, str]:
-        """The whole text's ids and decoded form, each joined by single spaces."""
-        found: list[tuple[str, str]] = []
+    def ids_text(self, text: str) -> str:
+        """The whole text's ids joined by single spaces."""
+        found: list[str] = []
         for piece in self.cut.split(text) if "<" in text else [text]:
             if piece in self.special:
-                found.append((str(self.special[piece]), piece))
+                found.append(str(self.special[piece]))
             else:
                 piece = lower(unicodedata.normalize("NFC", piece)).replace("\n", " ")
                 found += map(self.known.__getitem__, piece.split(" "))
-        return " ".join([ids for ids, _ in found if ids]), " ".join([decoded for ids, decoded in found if ids])
+        return " ".join(filter(None, found))
 
-    def encode(self, text: str) -> list[int]:
-        return [int(i) for i in self.tokens(text)[0].split()]
+    def encode(self, text: str) -> np.ndarray:
+        return np.fromstring(self.ids_text(text), np.int32, sep=" ")
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """Join the symbols' strings with single spaces, as a tokenizer without a decoder does."""
-        return " ".join(self.strings[i] for i in ids if i in self.strings)
+        return " ".join([self.strings[i] for i in ids if i in self.strings])
 
 
 class _Encodings(dict):
-    """Encodings of pieces of text between spaces, worked out when first asked for."""
+    """Ids of pieces of text between spaces, worked out when first asked for."""
 
     def __init__(self, tokenizer: BpeTokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-
-    def __missing__(self, piece: str) -> tuple[str, str]:
-        if len(self) >= WORDS_KEPT:
+        self.size = 0
+        self.older: dict[str, str] = {}
+
+    def __missing__(self, piece: str) -> str:
+        found = self.older.get(piece)
+        if found is None:
+            found = self.encode(piece)
+        self.size += ENTRY_BYTES + len(piece) + len(found)
+        if self.size > KEPT_BYTES / 2:
+            self.older = dict(self)
             self.clear()
-        words = self.tokenizer.word.findall(piece)
-        if words == [piece]:
-            found = self.tokenizer.encode_word(piece)
-        else:
-            parts = [p for p in map(self.__getitem__, words) if p[0]]
-            found = " ".join(p[0] for p in parts), " ".join(p[1] for p in parts)
+            self.size = 0
         self[piece] = found
         return found
 
+    def encode(self, piece: str) -> str:
+        words = self.tokenizer.word.findall(piece)
+        if words == [piece]:
+            return self.tokenizer.encode_word(piece)
+        return " ".join(filter(None, map(self.__getitem__, words)))
+
 
 def lower(text: str) -> str:
     """Lower case letter by letter, so that a final sigma stays an ordinary one."""
@@ -151,8 +156,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                ids, decoded = tokenizer.tokens(text.as_py() or "")
-                rows.append((ids.count(" ") + 1 if ids else 0, _sha(ids), _sha(decoded)))
+                ids = tokenizer.ids_text(text.as_py() or "")
+                numbers = list(map(int, ids.split()))
+                rows.append((len(numbers), _sha(ids), _sha(tokenizer.decode(numbers))))
             n, ids, decoded = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(n, pa.int64()), pa.array(ids, pa.string()),
@@ -172,9 +178,11 @@ def tokenise(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 ids = [tokenizer.encode(text.as_py() or "") for text in batch.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).cast(pa.int64()), pa.array(map(len, ids), pa.int64()),
-                     pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "n_tokens", "token_ids"])
+                sizes = np.array([len(i) for i in ids])
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
+                                                 pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(sizes), lists],
+                                                 names=["doc_id", "n_tokens", "token_ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, token_ids array<int>")
 
