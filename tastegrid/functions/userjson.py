@@ -52,3 +52,14 @@ def array_length(v: Column, key: str) -> Column:
 def long_array(v: Column, key: str) -> Column:
     path = f"$.{key}"
     return F.when(json_type(v, path).startswith("ARRAY"), F.try_variant_get(v, path, "array<bigint>"))
+
+
+def array_items(v: Column, key: str) -> Column:
+    """The elements of an array field as VARIANT values, null when the field is no array."""
+    path = f"$.{key}"
+    return F.when(json_type(v, path).startswith("ARRAY"), F.try_variant_get(v, path, "array<variant>"))
+
+
+def string_value(v: Column) -> Column:
+    """The text of a JSON string, null for any other value."""
+    return F.when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))

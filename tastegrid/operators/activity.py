@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.config import CITY_GRID, DIVISOR, HOUR, Grid
+from tastegrid.config import BROADCAST_KEY_ROWS, CITY_GRID, DIVISOR, HOUR, Grid
 from tastegrid.functions.geo import grid_cell
-from tastegrid.functions.posts import latitude, longitude, parse_created_at, point_valid, utc_date, utc_hour
+from tastegrid.functions.posts import (latitude, longitude, parse_created_at, point_valid, utc_date, utc_day_number,
+                                       utc_hour, utc_hour_start)
+from tastegrid.operators.joins import small_side
+from tastegrid.operators.nearby import great_circle, with_bin, with_near_bins
 
 
 def parsed_posts(raw: DataFrame) -> DataFrame:
@@ -125,3 +128,41 @@ def cell_restaurant_density(area_keys: DataFrame, counts: DataFrame, hour: int =
                       F.coalesce("restaurants", F.lit(0)).cast("long").alias("restaurants"),
                       F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
                       F.coalesce("all_day_posts", F.lit(0)).cast("long").alias("all_day_posts"))
+
+
+def crowding_near(items: DataFrame, clean: DataFrame, radius: float = 500.0, divisor: float = DIVISOR,
+                  max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """(business_id, hour, n, penalty): posts within ``radius`` metres of each item, for all 24 hours of day.
+
+    ``items`` is (business_id, latitude, longitude).  Posts from one point at one hour are
+    counted before the join, so a landmark's posts meet the restaurants around it as a few rows.
+    """
+    points = clean.groupBy("latitude", "longitude", utc_hour("ts").alias("hour")).agg(F.count("*").alias("posts"))
+    places = items.select("business_id", "latitude", "longitude")
+    near_bins = with_near_bins(places, radius).select(
+        "business_id", F.col("latitude").alias("item_lat"), F.col("longitude").alias("item_lon"), "bin")
+    near = (with_bin(points, radius).join(small_side(near_bins, max_broadcast_rows), "bin")
+            .where(great_circle("latitude", "longitude", "item_lat", "item_lon") <= radius))
+    hourly = near.groupBy("business_id").agg(
+        *[F.sum(F.when(F.col("hour") == h, F.col("posts"))).alias(f"h{h}") for h in range(24)])
+    counts = F.array(*[F.coalesce(f"h{h}", F.lit(0)) for h in range(24)])
+    every = places.select("business_id").join(hourly, "business_id", "left").select("business_id", F.posexplode(counts).alias("hour", "n"))
+    return every.select("business_id", "hour", F.col("n").cast("long").alias("n"), (F.col("n") / F.lit(float(divisor))).alias("penalty"))
+
+
+def unusual_crowds(clean: DataFrame, grid: Grid = CITY_GRID, days: int = 7) -> DataFrame:
+    """(window_start, cell, n, expected, unusual) of every hour and cell with posts, after the first ``days`` days.
+
+    ``expected`` is the mean count of the same cell and hour of day over the ``days`` days before; a
+    day without posts counts 0.  An hour is unusual when it exceeds that by more than three
+    standard deviations of a Poisson count, with one post added for quiet cells.
+    """
+    located = clean.select(utc_hour_start("ts").alias("window_start"), grid_cell("latitude", "longitude", grid).alias("cell"))
+    counts = located.where("cell >= 0").groupBy("window_start", "cell").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("day", utc_day_number("window_start"))
+    before = Window.partitionBy("cell", utc_hour("window_start")).orderBy("day").rangeBetween(-days, -1)
+    compared = counts.withColumn("expected", F.coalesce(F.sum("n").over(before), F.lit(0)) / F.lit(float(days)))
+    first = counts.agg(F.min("day").alias("first"))  # a single row
+    late = compared.join(F.broadcast(first), F.col("day") >= F.col("first") + days)
+    unusual = F.col("n") - F.col("expected") > 3 * F.sqrt(F.col("expected") + 1)
+    return late.select("window_start", "cell", "n", "expected", unusual.alias("unusual"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +76,29 @@ def recall_summary(recalls: DataFrame, group=("k",)) -> DataFrame:
         F.sum(at_least("hits", "n_test", 0.1).cast("long")).alias("pass_01"),
         F.sum(at_least("hits", "n_test", 0.2).cast("long")).alias("pass_02"),
         F.avg("recall").alias("mean_recall"))
+
+
+def recall_error_bars(recalls: DataFrame, ks=(100, 200), resamples: int = 4000, bins: int = 2000, seed: int = 1) -> DataFrame:
+    """(k, users, mean_recall, low, high): mean recall with its 95% bootstrap interval.
+
+    A resample draws as many users as there are, with replacement.  How often it draws each recall is a
+    multinomial count, so users are first counted by their recall, in ``bins`` steps, and only these
+    counts, whatever the number of users, are resampled.  The same input gives the same result in any order.
+    """
+    value = F.col("recall").cast("decimal(28,18)")
+    counts = (recalls.groupBy("k", F.floor(F.col("recall") * bins).alias("bin"))
+              .agg(F.count("*").alias("users"), F.sum(value).alias("total")).where(F.col("k").isin(*ks)).collect())
+    rows = []
+    for k in ks:
+        own = sorted((r.bin, r.users, float(r.total)) for r in counts if r.k == k)
+        if not own:
+            rows.append((k, 0, None, None, None))
+            continue
+        _, users, total = (np.array(column) for column in zip(*own))
+        n = int(users.sum())
+        mean = float(sum(r.total for r in counts if r.k == k)) / n
+        draws = np.random.default_rng(seed).multinomial(n, users / n, size=resamples)
+        off = np.sort(draws @ (total / users - mean)) / n
+        low, high = (mean + float(np.quantile(off, q)) for q in (0.025, 0.975))
+        rows.append((k, n, mean, low, high))
+    return recalls.sparkSession.createDataFrame(rows, "k int, users long, mean_recall double, low double, high double")

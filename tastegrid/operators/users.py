@@ -25,8 +25,9 @@ def user_line_fields(lines: DataFrame) -> DataFrame:
                     F.when(F.col("is_obj"), uj.number_field(v, "average_stars")).alias("average_stars"))
 
 
-def _valid(p: DataFrame) -> DataFrame:
-    return p.where(F.col("user_id").isNotNull() & (F.length("user_id") > 0))
+def valid_users(lines: DataFrame) -> DataFrame:
+    """The parsed lines that hold a user record: a JSON object with a user_id that isn't empty."""
+    return parsed_lines(lines).where(F.col("user_id").isNotNull() & (F.length("user_id") > 0))
 
 
 def load_user_records(lines: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def load_user_records(lines: DataFrame) -> DataFrame:
     lines are identical, so any copy is kept.
     """
     v = F.col("v")
-    recs = _valid(parsed_lines(lines)).select(
+    recs = valid_users(lines).select(
         "user_id",
         uj.string_field(v, "name").alias("name"),
         uj.number_field(v, "average_stars").alias("average_stars"),

@@ -1,4 +1,4 @@
-"""Jobs about users' taste: drift, segments, reasons for recommendations, predicted ratings."""
+"""Jobs about users' taste: drift, segments, reasons, predictions, and lists from other people's likes."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tastegrid import config
 from tastegrid.functions.features import flat_item_vector
-from tastegrid.operators import area, evaluation, likes, profiles, ranking, ratings, segments
+from tastegrid.operators import area, companions, evaluation, likes, profiles, ranking, ratings, segments, variety
 from tastegrid.operators.joins import semi_join
 from tastegrid.plans.context import RecommenderData
-from tastegrid.plans.jobs import scoring_inputs
+from tastegrid.plans.jobs import adjusted_lists, recall_by_user, scoring_inputs
 from tastegrid.sources import text
 
 
@@ -50,6 +50,36 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("review_id", "user_id", "business_id", "stars", "predicted")
 
 
+def feature_star_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stars each restaurant feature goes with, over all in-area ratings."""
+    ctx = RecommenderData(spark, data_dir)
+    rated = likes.in_area_reviews(ctx.reviews.where(F.col("stars").between(1, 5)), ctx.area_keys)
+    return ratings.feature_star_effects(rated, ctx.vectors)
+
+
+def also_liked_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten restaurants that those who like a restaurant also like most."""
+    return companions.also_liked(RecommenderData(spark, data_dir).likes)
+
+
+def recommend_from_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 restaurants that most of a user's friends like."""
+    ctx = RecommenderData(spark, data_dir)
+    return companions.liked_by_friends(companions.friendships(ctx.user_lines), ctx.likes, ctx.k)
+
+
+def vary_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crowding-adjusted lists reordered so that neighbouring restaurants differ."""
+    ctx = RecommenderData(spark, data_dir)
+    lists, _ = adjusted_lists(ctx)
+    return variety.vary_recommendations(lists, ctx.vectors)
+
+
+def recall_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean holdout recall at k = 100 and 200 with its 95% interval."""
+    return evaluation.recall_error_bars(recall_by_user(spark, data_dir))
+
+
 def area_from_text(spark: SparkSession, points_dir: str, attributes_dir: str, rejected_dir: str) -> DataFrame:
     """(business_id, latitude, longitude, cell, vector) of in-area restaurants, from two text exports alone.
 

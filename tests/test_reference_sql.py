@@ -5,7 +5,7 @@ from importlib import resources
 
 import pytest
 
-from tastegrid.plans import data_jobs, jobs
+from tastegrid.plans import data_jobs, jobs, place_jobs, taste_jobs
 from tastegrid.streaming import jobs as stream_jobs
 from tests.oracle import diff, duck, reference_sql
 
@@ -14,7 +14,7 @@ NAMES = sorted(f.name[:-4] for f in resources.files("tastegrid.plans").joinpath(
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(data_jobs, name, None) or getattr(stream_jobs, name)
+    return next(getattr(module, name) for module in (jobs, data_jobs, taste_jobs, place_jobs, stream_jobs) if hasattr(module, name))
 
 
 @pytest.fixture(scope="module")
