@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tastegrid.operators import linking
 from tastegrid.session import shared_dir
 
 
@@ -15,23 +15,5 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, component) of every node in ``links`` (a, b); the component is its smallest node.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours, and then that label's own label, so a chain of n nodes needs about
-    log n rounds.  A node with very many neighbours is one partially aggregated
-    minimum, not a group in one task.
-    """
-    both = cut(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = cut(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
-    while True:
-        offered = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("offer"))
-        lowered = labels.join(offered, labels.node == offered.a, "left").select(
-            "node", "component", F.least("component", "offer").alias("low"))
-        jump = labels.select(F.col("node").alias("low"), F.col("component").alias("further"))
-        after = cut(lowered.join(jump, "low", "left").select(
-            "node", F.least("low", "further").alias("component"),
-            (F.least("low", "further") < F.col("component")).alias("changed")))
-        labels = after.select("node", "component")
-        if after.where("changed").isEmpty():
-            return labels
+    """(node, component) of every node in ``links`` (a, b); the component is its smallest node."""
+    return linking.components(links, cut)
