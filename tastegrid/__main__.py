@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tastegrid.plans import data_jobs, jobs, taste_jobs
+from tastegrid.plans import data_jobs, jobs, place_jobs, taste_jobs
 from tastegrid.session import build_session
 from tastegrid.streaming import jobs as stream_jobs
 
@@ -19,7 +19,7 @@ from tastegrid.streaming import jobs as stream_jobs
 def available_jobs() -> dict:
     """Every job function of the form (spark, data_dir), by name."""
     found = {}
-    for module in (jobs, data_jobs, taste_jobs, stream_jobs):
+    for module in (jobs, data_jobs, taste_jobs, place_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -283,17 +283,16 @@ def recommend_adjusted(spark: SparkSession, data_dir: str, more_than: int = conf
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str, user_id: str | None = None, hour: int = config.HOUR,
-                       k: int = config.TOP_K, divisor: int = config.DIVISOR) -> DataFrame:
+                       k: int = config.TOP_K, divisor: int = config.DIVISOR,
+                       more_than: int = config.MORE_THAN) -> DataFrame:
     """One active user's crowding-adjusted list at an hour, from the saved tables; nobody else is scored.
 
     Without a ``user_id`` the user with the most likes is served.  An unknown or inactive user
-    gets no rows.  The tables are built first if no refresh has saved them yet.
+    gets no rows.  The tables are built first if no refresh with this ``more_than`` has saved them yet.
     """
-    ctx = _ctx(spark, data_dir, hour=hour, k=k, divisor=divisor)
-    tables = ("user_profiles", "item_vectors", "area_keys", "cell_hour_counts")
-    if not all(ctx.store.exists(table) for table in tables):
-        refresh_plan.refresh(ctx)
-    saved, vectors, keys, counts = map(ctx.store.load, tables)
+    ctx = _ctx(spark, data_dir, hour=hour, k=k, divisor=divisor, more_than=more_than)
+    saved, vectors, keys, counts = refresh_plan.saved_tables(
+        ctx, "user_profiles", "item_vectors", "area_keys", "cell_hour_counts")
     if user_id is None:
         one = saved.orderBy(F.col("n_likes").desc(), F.col("user_id").asc()).limit(1)
     else:

@@ -1,10 +1,9 @@
 """Rebuild every study-area table and the recommendation table in one rerunnable run.
 
-All tables of a run share one run id.  Each is committed only after it is
-fully written, and the recommendation table is committed last, so readers
-switch from the previous lists to the new ones in one step.  A run stopped
-part way commits nothing further; running again produces the same current
-tables as one clean run.
+All tables of a run share one run id.  Each is committed only after it is fully
+written.  A manifest that names the run and its activity threshold comes last, and
+jobs that serve from saved tables take all of them from one such run.  A run stopped
+part way leaves no manifest, so the tables before it stay in use.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from tastegrid.operators import activity, items, likes, profiles, ranking
 from tastegrid.plans.context import RecommenderData
 from tastegrid.sources.store import new_run_id
 
+MANIFEST = "complete_refreshes"
+
 
 def stage_counts(ctx: RecommenderData) -> DataFrame:
     """Rows left after the category, box and grid stages, counted in one pass."""
@@ -79,5 +80,16 @@ def refresh(ctx: RecommenderData, run_id: str | None = None) -> DataFrame:
     vectors = encode(ctx, run_id)
     _, user_profiles = build_profiles(ctx, keys, vectors, run_id)
     counts = count_posts(ctx, run_id)
-    recs = rank(ctx, keys, vectors, user_profiles, counts)
-    return ctx.store.save("recommendations", recs, run_id)
+    recs = ctx.store.save("recommendations", rank(ctx, keys, vectors, user_profiles, counts), run_id)
+    ctx.store.save(MANIFEST, ctx.spark.range(0), run_id, note=str(ctx.more_than))
+    return recs
+
+
+def saved_tables(ctx: RecommenderData, *names: str) -> list[DataFrame]:
+    """Tables of the newest complete refresh with this activity threshold; one is run first if there is none."""
+    def complete() -> list[str]:
+        return [run_id for run_id, note in ctx.store.runs(MANIFEST) if note == str(ctx.more_than)]
+
+    if not complete():
+        refresh(ctx)
+    return [ctx.store.load(name, complete()[-1]) for name in names]

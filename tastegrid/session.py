@@ -14,7 +14,7 @@ _local_dirs: dict[int, str] = {}
 
 
 # Bumped whenever the layout of saved tables changes.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def build_session(master: str | None = None, app_name: str = "tastegrid",

@@ -53,7 +53,7 @@ class TableStore:
             self._known[name] = run_id
         return self.spark.read.parquet(self.data_path(name, run_id))
 
-    def _markers(self, name: str) -> list[tuple[str, str]]:
+    def runs(self, name: str) -> list[tuple[str, str]]:
         """(run id, note) of every committed version, oldest first."""
         try:
             rows = (self.spark.read.option("recursiveFileLookup", "true")
@@ -65,13 +65,13 @@ class TableStore:
         return sorted(tuple((r[0] + "\t").split("\t")[:2]) for r in rows)
 
     def notes(self, name: str) -> list[str]:
-        return [note for _, note in self._markers(name)]
+        return [note for _, note in self.runs(name)]
 
     def current_run(self, name: str) -> str | None:
         """Newest committed run id; a run committed by this object is known without a scan."""
         if name in self._known:
             return self._known[name]
-        markers = self._markers(name)
+        markers = self.runs(name)
         if markers:
             self._known[name] = markers[-1][0]
         return markers[-1][0] if markers else None
@@ -79,8 +79,9 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_run(name) is not None
 
-    def load(self, name: str) -> DataFrame:
-        run_id = self.current_run(name)
+    def load(self, name: str, run_id: str | None = None) -> DataFrame:
+        """The table as a run saved it, the newest one unless another is named."""
+        run_id = run_id or self.current_run(name)
         if run_id is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
         return self.spark.read.parquet(self.data_path(name, run_id))

@@ -43,9 +43,9 @@ def live_cell_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post counts per hour window and cell, late posts up to two hours counted."""
     ctx = RecommenderData(spark, data_dir)
     base = _base(ctx, "cell_hour_windows")
-    sp.run_to_end(sp.start_window_counts(_feed(spark, data_dir), f"{base}/log", f"{base}/checkpoint",
+    sp.run_to_end(sp.start_window_counts(_feed(spark, data_dir), f"{base}/windows", f"{base}/checkpoint",
                                          finished_path=f"{base}/finished"))
-    return sp.current_window_counts(spark, f"{base}/log")
+    return sp.current_window_counts(spark, f"{base}/windows")
 
 
 def post_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,23 +60,18 @@ def post_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_live_recommendations(ctx: RecommenderData, posts: DataFrame, base: str, available_now: bool = True):
     """Re-rank every active user's list after each batch, penalising the newest hour's busy cells.
 
-    The saved profiles, item vectors and area keys come from the last refresh.
-    Each batch appends its window-count updates to a log, takes the newest
-    hour window's per-cell counts from it and commits a new version of the
-    ``live_recommendations`` table tagged with that window.
+    The saved profiles, item vectors and area keys come from the last complete refresh.
+    Each batch brings the window counts up to date, takes the newest hour's per-cell
+    counts from them and commits a new version of the ``live_recommendations`` table
+    tagged with that window.
     """
-    spark = ctx.spark
-    if not all(ctx.store.exists(table) for table in ("user_profiles", "item_vectors", "area_keys")):
-        refresh_plan.refresh(ctx)
-    users = ctx.store.load("user_profiles").select("user_id", "sums", F.col("n_likes").alias("n"))
-    vectors = ctx.store.load("item_vectors")
-    keys = ctx.store.load("area_keys")
+    profiles, vectors, keys = refresh_plan.saved_tables(ctx, "user_profiles", "item_vectors", "area_keys")
+    users = profiles.select("user_id", "sums", F.col("n_likes").alias("n"))
     n_users, n_items = users.count(), vectors.count()
-    log_path = f"{base}/log"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
-        latest = sp.current_window_counts(spark, log_path)
+        sp.update_window_counts(batch, f"{base}/windows")
+        latest = sp.current_window_counts(ctx.spark, f"{base}/windows")
         newest = latest.agg(F.max("window_start")).first()[0]
         if newest is None:
             return
@@ -86,8 +81,8 @@ def start_live_recommendations(ctx: RecommenderData, posts: DataFrame, base: str
         ctx.store.save("live_recommendations",
                        recs.withColumn("window_start", F.lit(newest)).withColumn("batch_id", F.lit(batch_id)))
 
-    writer = sp.windowed_cell_counts(posts, ctx.grid).writeStream.outputMode("update") \
-        .foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
+    writer = sp.on_time_posts(posts, ctx.grid).writeStream.foreachBatch(write_batch) \
+        .option("checkpointLocation", f"{base}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -34,8 +34,8 @@ def read_post_stream(spark: SparkSession, folder: str, file_filter: str | None =
     return reader.parquet(folder)
 
 
-def add_new_posts(batch: DataFrame, path: str, day: str) -> None:
-    """Append the batch's posts that ``path``, partitioned by ``day``, doesn't hold yet.
+def add_new_posts(batch: DataFrame, path: str, day: str) -> list:
+    """Append the batch's posts that ``path``, partitioned by ``day``, doesn't hold yet; returns the batch's days.
 
     Only the days that occur in the batch are read.  A batch that is replayed
     after a failure finds its posts there and adds nothing.
@@ -43,15 +43,13 @@ def add_new_posts(batch: DataFrame, path: str, day: str) -> None:
     batch = batch.dropDuplicates(["post_id"]).persist()
     days = [r[0] for r in batch.select(day).distinct().collect()]
     new = batch
-    try:
+    if _exists(batch.sparkSession, path):
         held = batch.sparkSession.read.parquet(path).where(F.col(day).isin(days)).select("post_id")
         new = batch.join(held, "post_id", "left_anti").select(batch.columns)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     if days:
         new.write.mode("append").partitionBy(day).parquet(path)
     batch.unpersist()
+    return days
 
 
 def _start_daily_sink(posts: DataFrame, path: str, day: str, checkpoint: str, available_now: bool):
@@ -86,81 +84,87 @@ def rejected_post_stream(posts: DataFrame) -> DataFrame:
         .select("post_id", "created_at", "coordinates", "ingested_at", "reason")
 
 
-def windowed_cell_counts(posts: DataFrame, grid: Grid = CITY_GRID, allowed_lateness_hours: int = 2) -> DataFrame:
-    """Posts per UTC hour window and grid cell, counting a post only if it arrives in time.
+def on_time_posts(posts: DataFrame, grid: Grid = CITY_GRID, allowed_lateness_hours: int = 2) -> DataFrame:
+    """(post_id, window_start, cell, day) of in-grid posts that arrived in time for their UTC hour.
 
-    A post counts when ingested_at <= window end + allowed lateness.  The
-    watermark runs on the window end with one hour more than the lateness,
-    so no countable post is ever behind it, and a window's state is dropped
-    once posts two hours past its end have been seen.
+    A post is in time when ingested_at <= window end + allowed lateness.  That depends on the
+    post alone, so files may be read in any order.
     """
     ts = parse_created_at("created_at")
     clean = posts.withColumn("ts", ts).where(F.col("ts").isNotNull() & point_valid("coordinates"))
     cell = grid_cell(latitude("coordinates"), longitude("coordinates"), grid)
-    start = utc_hour_start("ts")
-    end = F.timestamp_micros(F.unix_micros(start) + F.lit(HOUR_MICROS))
-    located = clean.select("post_id", cell.alias("cell"), end.alias("window_end"), "ingested_at")
-    deadline = F.unix_micros("window_end") + F.lit(allowed_lateness_hours * HOUR_MICROS)
+    located = clean.select("post_id", utc_hour_start("ts").alias("window_start"), cell.alias("cell"), "ingested_at")
+    deadline = F.unix_micros("window_start") + F.lit((allowed_lateness_hours + 1) * HOUR_MICROS)
     on_time = located.where((F.col("cell") >= 0) & (F.unix_micros("ingested_at") <= deadline))
-    delay = f"{allowed_lateness_hours + 1} hours"
-    deduped = on_time.withWatermark("window_end", delay).dropDuplicates(["post_id", "window_end"])
-    return deduped.groupBy("window_end", "cell").agg(F.count(F.lit(1)).alias("n"))
+    return on_time.select("post_id", "window_start", "cell", utc_date("window_start").alias("day"))
 
 
-def start_window_counts(posts: DataFrame, log_path: str, checkpoint: str, available_now: bool = True,
+def _write_days(df: DataFrame, path: str) -> None:
+    """Replace the days that ``df`` holds and leave all others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def update_window_counts(batch: DataFrame, path: str) -> None:
+    """Add a micro-batch of on-time posts and count the windows of its days anew.
+
+    Only those days are read and written.  A batch that is replayed after a failure adds no
+    post twice and leaves the same counts.
+    """
+    days = add_new_posts(batch, f"{path}/posts", "day")
+    if days:
+        held = batch.sparkSession.read.parquet(f"{path}/posts").where(F.col("day").isin(days))
+        _write_days(held.groupBy("window_start", "cell", "day").agg(F.count(F.lit(1)).alias("n")), f"{path}/counts")
+
+
+def start_window_counts(posts: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                         grid: Grid = CITY_GRID, finished_path: str | None = None,
                         allowed_lateness_hours: int = 2):
-    """Run the windowed counts, appending each batch's updated rows to ``log_path``.
+    """Keep the posts per UTC hour window and grid cell current under ``path``.
 
-    Every row carries its batch id; a batch replayed after a failure writes
-    the same rows again, which ``current_window_counts`` collapses.  With
-    ``finished_path``, windows whose state has closed (a post at least
-    ``allowed_lateness_hours`` past their end has been seen) are appended
-    there once, with their final count.
+    The query holds no state of its own; posts and counts lie in tables partitioned by day.
+    With ``finished_path``, windows that have closed are kept there with their final count.
     """
-    counts = windowed_cell_counts(posts, grid, allowed_lateness_hours)
-    spark = posts.sparkSession
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
+    def write_batch(batch: DataFrame, _: int) -> None:
+        update_window_counts(batch, path)
         if finished_path:
-            append_finished_windows(spark, log_path, finished_path, allowed_lateness_hours)
+            save_finished_windows(batch.sparkSession, path, finished_path, allowed_lateness_hours)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch) \
+    writer = on_time_posts(posts, grid, allowed_lateness_hours).writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def append_finished_windows(spark: SparkSession, log_path: str, finished_path: str,
-                            allowed_lateness_hours: int = 2) -> None:
-    """Append windows that can no longer change and are not yet in ``finished_path``.
+def save_finished_windows(spark: SparkSession, path: str, finished_path: str, allowed_lateness_hours: int = 2) -> None:
+    """Bring the table of closed windows up to date; only days with a new or changed window are written.
 
-    A window is closed once the log holds a window ending at least
-    lateness + 1 hours after it, the same rule that drops its state.
+    A window is closed once there are posts for one that starts lateness + 1 hours after it.  If older files
+    turn up later all the same, its count is corrected.
     """
-    latest = current_window_counts(spark, log_path)
-    newest = latest.agg(F.unix_micros(F.max("window_start"))).first()[0]
+    counts = current_window_counts(spark, path).withColumn("day", utc_date("window_start"))
+    newest = counts.agg(F.max(F.unix_micros("window_start"))).first()[0]
     if newest is None:
         return
     horizon = F.timestamp_micros(F.lit(newest - (allowed_lateness_hours + 1) * HOUR_MICROS))
-    closed = latest.where(F.col("window_start") <= horizon)
-    try:
-        done = spark.read.parquet(finished_path).select("window_start", "cell")
-        closed = closed.join(done, ["window_start", "cell"], "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    closed.write.mode("append").parquet(finished_path)
-
-
-def current_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """(window_start, cell, n): the latest count of every window in the update log."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("window_end", "cell").agg(F.max_by("n", "batch_id").alias("n"))
-    start = F.timestamp_micros(F.unix_micros("window_end") - F.lit(HOUR_MICROS))
-    return latest.select(start.alias("window_start"), "cell", F.col("n").cast("long"))
+    closed = changed = counts.where(F.col("window_start") <= horizon)
+    if _exists(spark, finished_path):
+        changed = closed.join(spark.read.parquet(finished_path), ["window_start", "cell", "n"], "left_anti")
+    days = [r[0] for r in changed.select("day").distinct().collect()]
+    if days:
+        _write_days(closed.where(F.col("day").isin(days)), finished_path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def current_window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """(window_start, cell, n) of every window with posts so far."""
+    if not _exists(spark, f"{path}/counts"):
+        return spark.createDataFrame([], "window_start timestamp, cell int, n long")
+    return spark.read.parquet(f"{path}/counts").select("window_start", "cell", "n")
 
 
 def start_in_box_filter(posts: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,

@@ -5,7 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.plans import data_jobs, jobs
+from tastegrid.plans import data_jobs, jobs, refresh
 from tastegrid.sources.store import new_run_id
 from tastegrid.streaming import jobs as stream_jobs
 
@@ -61,7 +61,11 @@ def test_streams_read_a_folder_and_late_files(spark, sf001, tmp_path):
     assert rows(archive.select("post_id")) == rows(jobs.clean_geo_posts(spark, sf001).select("post_id"))
     boxed = stream_jobs.geo_post_stream_filter(spark, str(tmp_path))
     assert rows(boxed) == rows(stream_jobs.geo_post_stream_filter(spark, sf001))
-    assert stream_jobs.live_cell_hour_counts(spark, str(tmp_path)).count() > 0
+    windows = rows(stream_jobs.live_cell_hour_counts(spark, sf001))
+    assert windows and rows(stream_jobs.live_cell_hour_counts(spark, str(tmp_path))) == windows
+    shuffled = tmp_path / "shuffled"
+    posts.repartition(4, "post_id").write.parquet(f"{shuffled}/geo_posts.parquet")
+    assert rows(stream_jobs.live_cell_hour_counts(spark, str(shuffled))) == windows
 
 
 def test_live_lists_start_after_any_first_job(spark, copied):
@@ -90,3 +94,21 @@ def test_one_users_list_equals_the_full_run(spark, sf001):
     one = rows(jobs.recommend_for_user(spark, sf001))
     assert one and one == rows(everyone.where(F.col("user_id") == one[0][0]))
     assert jobs.recommend_for_user(spark, sf001, user_id="nobody").count() == 0
+
+
+def test_a_users_list_depends_on_its_own_parameters(spark, sf001):
+    jobs.refresh_recommendations(spark, sf001, more_than=15)
+    active = {r.user_id for r in jobs.active_users(spark, sf001).collect()}
+    other = jobs.recommend_adjusted(spark, sf001, more_than=15).where(~F.col("user_id").isin(list(active))).first().user_id
+    assert jobs.recommend_for_user(spark, sf001, user_id=other).count() == 0
+    assert jobs.recommend_for_user(spark, sf001, user_id=other, more_than=15).count() > 0
+
+
+def test_a_stopped_refresh_leaves_the_old_tables_in_use(spark, copied, monkeypatch):
+    before = rows(jobs.recommend_for_user(spark, copied))
+    monkeypatch.setattr(refresh, "rank", lambda *_: 1 / 0)
+    replace_table(spark, copied, copied, "reviews", F.crc32("review_id") % 3 > 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.refresh_recommendations(spark, copied)
+    monkeypatch.undo()
+    assert rows(jobs.recommend_for_user(spark, copied)) == before

@@ -73,8 +73,8 @@ def test_window_counts_survive_restarts(spark):
         write_file(feed, f"f{i}", batch)
         rows += batch
         stream = sp.read_post_stream(spark, feed, files_per_trigger=1)
-        sp.run_to_end(sp.start_window_counts(stream, f"{base}/log", f"{base}/ckpt", finished_path=f"{base}/done"))
-    got = {(r.window_start, r.cell): r.n for r in sp.current_window_counts(spark, f"{base}/log").collect()}
+        sp.run_to_end(sp.start_window_counts(stream, f"{base}/windows", f"{base}/ckpt", finished_path=f"{base}/done"))
+    got = {(r.window_start, r.cell): r.n for r in sp.current_window_counts(spark, f"{base}/windows").collect()}
     assert got == dict(expected_windows(rows))
     finished = [(r.window_start, r.cell, r.n) for r in spark.read.parquet(f"{base}/done").collect()]
     newest = max(w for w, _ in got)
@@ -106,6 +106,7 @@ def test_live_lists_use_the_newest_hour(spark, sf001):
 
     from tastegrid.operators import ranking
     from tastegrid.plans.context import RecommenderData
+    from tastegrid.plans.refresh import saved_tables
     from tastegrid.streaming.jobs import start_live_recommendations
 
     ctx = RecommenderData(spark, sf001)
@@ -119,13 +120,13 @@ def test_live_lists_use_the_newest_hour(spark, sf001):
         stream = sp.read_post_stream(spark, feed, files_per_trigger=1)
         sp.run_to_end(start_live_recommendations(ctx, stream, base))
     live = ctx.store.load("live_recommendations")
+    profiles, vectors, keys = saved_tables(ctx, "user_profiles", "item_vectors", "area_keys")
     windows = expected_windows(rows)
     newest = max(w for w, _ in windows)
     assert {r.window_start for r in live.select("window_start").distinct().collect()} == {newest}
     at_hour = spark.createDataFrame([(c, n) for (w, c), n in windows.items() if w == newest], "cell int, n bigint")
-    users = ctx.store.load("user_profiles").select("user_id", "sums", F.col("n_likes").alias("n"))
-    cands = ranking.candidates_with_counts(ctx.store.load("item_vectors"), ctx.store.load("area_keys"),
-                                           ranking.single_hour_counts(at_hour), 1)
+    users = profiles.select("user_id", "sums", F.col("n_likes").alias("n"))
+    cands = ranking.candidates_with_counts(vectors, keys, ranking.single_hour_counts(at_hour), 1)
     expected = ranking.recommend_adjusted(users, cands, 200, 100)
     got = live.select("user_id", "rank", "business_id", "score")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
