@@ -10,14 +10,17 @@ run; a run over unchanged input files returns the saved table at once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.config import BROADCAST_KEY_ROWS
 from tastegrid.functions.features import N_SLOTS
 from tastegrid.functions.posts import utc_date
 from tastegrid.operators import activity, likes, profiles
+from tastegrid.operators.joins import semi_join
 from tastegrid.plans.context import RecommenderData
 from tastegrid.sources.store import new_run_id
 
@@ -79,16 +82,21 @@ def fold_new_rows(ctx: RecommenderData, table: str, rows: Callable[[], DataFrame
 
 
 def upsert_profile_sums(ctx: RecommenderData, table: str = "incremental_user_sums") -> DataFrame:
-    """Fold reviews into saved per-user vector sums by calendar year; equals a full rebuild of the sums."""
+    """Fold reviews into saved per-user vector sums by calendar year; equals a full rebuild of the sums.
 
+    Item vectors depend on the business listings, so other listings start a table of their own.
+    Changed or withdrawn reviews are not new ones; ``corrections`` handles them.
+    """
     def dated_likes() -> DataFrame:
         keys, vectors = ctx.cut(ctx.area_keys), ctx.cut(ctx.vectors)
         year = F.coalesce(F.substring("date", 1, 4), F.lit("undated")).alias("batch")
-        batch_of = ctx.reviews.select("review_id", year).distinct()
-        liked = likes.in_area_likes(ctx.reviews, keys, ctx.like_above)
-        return likes.likes_with_vectors(liked.join(batch_of, "review_id"), vectors)
+        liked = semi_join(ctx.reviews.where(F.col("stars") > ctx.like_above), keys.select("business_id"), "business_id",
+                          BROADCAST_KEY_ROWS)
+        dated = liked.select("review_id", "user_id", "business_id", year).distinct()
+        return likes.likes_with_vectors(dated, vectors)
 
-    return fold_new_rows(ctx, table, dated_likes, "review_id", input_state(ctx.reviews, ctx.businesses),
+    listings = hashlib.md5(input_state(ctx.businesses).encode()).hexdigest()[:12]
+    return fold_new_rows(ctx, f"{table}_{listings}", dated_likes, "review_id", input_state(ctx.reviews),
                          lambda current, new: merge_sums(current, profiles.vector_sums(new, ["user_id"])))
 
 

@@ -53,6 +53,12 @@ def test_merges_take_rows_that_arrive_later(spark, sf001, copied):
         assert rows(jobs.hourly_counts_merge(spark, copied)) == rows(jobs.cell_hour_counts(spark, sf001))
 
 
+def test_merged_sums_follow_changed_listings(spark, sf001, copied):
+    jobs.incremental_profile_upsert(spark, copied)
+    replace_table(spark, sf001, copied, "businesses", F.crc32("business_id") % 3 > 0)
+    assert rows(jobs.incremental_profile_upsert(spark, copied)) == rows(jobs.user_vector_sums(spark, copied))
+
+
 def test_streams_read_a_folder_and_late_files(spark, sf001, tmp_path):
     posts = spark.read.parquet(f"{sf001}/geo_posts.parquet")
     # The newest rows arrive first, in a folder of part files.
