@@ -6,8 +6,8 @@ Words are maximal runs of bytes other than space and the control characters 9 to
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +20,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-_BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_upper = np.arange(65, 91)
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[_upper] = _BYTE_CODES[_upper + 32]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 
 class TextSlice(NamedTuple):
@@ -85,13 +83,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> np.ndarray:
-    steps = np.full(n, _STEP)
-    steps[0] = 1
-    return np.cumprod(steps)
-
-
 def _word_bounds(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; a word never runs from one text into the next."""
     data, inner = part.data, part.offsets[1:-1]
@@ -105,33 +96,30 @@ def _word_bounds(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(begins), np.flatnonzero(ends)
 
 
+def _words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The words themselves; nothing but white space stands between them."""
+    bounds = np.r_[0, np.cumsum(ends - starts)]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[~SPACE[data]])])
+
+
 def word_numbers(part: TextSlice) -> NumberedWords:
     """Number the different words of a slice by comparing the words themselves."""
     starts, ends = _word_bounds(part)
-    bounds = np.r_[0, np.cumsum(ends - starts)]
-    words = pa.Array.from_buffers(pa.large_string(), len(starts),
-                                  [None, pa.py_buffer(bounds), pa.py_buffer(part.data[~SPACE[part.data]])])
+    words = _words(part.data, starts, ends)
     numbers = words.dictionary_encode().indices.to_numpy().astype(np.int64)
     return NumberedWords(numbers, np.searchsorted(starts, part.offsets), words)
 
 
 def split_words(part: TextSlice, fold_case: bool = False) -> Words:
-    """Find and hash the words of a slice; ``fold_case`` lower-cases A to Z first."""
-    data, offsets = part.data, part.offsets
+    """Find and hash the words of a slice; ``fold_case`` lower-cases A to Z first.
+
+    Each different word is hashed once, by a cryptographic hash, so no pattern of letters makes two words collide.
+    """
     starts, ends = _word_bounds(part)
-    if not len(starts):
-        return Words(starts, ends, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    lengths = ends - starts
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.r_[starts, len(data)]), axis=0) if not starts[0] else \
-        np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.r_[starts, len(data)]))
-    body = data[starts[0]:]
-    longest = int(lengths.max())
-    powers = _powers(max(256, 1 << (longest - 1).bit_length()))
-    terms = (_FOLDED_CODES if fold_case else _BYTE_CODES)[body]
-    terms *= powers[np.minimum(place, longest - 1)]
-    terms[SPACE[body]] = 0
-    hashes = mix(np.add.reduceat(terms, starts - starts[0]) + lengths.astype(np.uint64))
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    coded = _words(_LOWER[part.data] if fold_case else part.data, starts, ends).dictionary_encode()
+    digests = b"".join([hashlib.blake2b(w, digest_size=8).digest() for w in coded.dictionary.cast(pa.large_binary()).to_pylist()])
+    hashes = np.frombuffer(digests, np.uint64)[coded.indices.to_numpy()]
+    return Words(starts, ends, hashes, np.searchsorted(starts, part.offsets))
 
 
 def window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:

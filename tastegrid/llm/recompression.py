@@ -143,8 +143,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column(1), SLICE_BYTES):
                 for key, doc, place, size, later, first, hashes in _pieces(part, ids[part.first:part.last], common):
-                    raw = hashes.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-                    packed = [None if done else raw[6 * f:6 * (f + n)] for f, n, done in zip(first, size, later)]
+                    raw = hashes.tobytes()
+                    packed = [None if done else raw[8 * f:8 * (f + n)] for f, n, done in zip(first, size, later)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key), pa.array(doc), pa.array(place), pa.array(size), pa.array(packed, pa.binary())],
                         names=["key", "doc_id", "place", "size", "windows"])
@@ -160,12 +160,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         shared = np.isin(key, key[1:][key[1:] == key[:-1]]) & sent
         if not shared.any():
             return
-        raw = np.frombuffer(b"".join(packed.filter(pa.array(shared)).to_pylist()), np.uint8).reshape(-1, 6)
-        hashes = np.zeros((len(raw), 8), np.uint8)
-        hashes[:, :6] = raw
+        hashes = np.frombuffer(b"".join(packed.filter(pa.array(shared)).to_pylist()), np.uint64)
         row = np.repeat(np.flatnonzero(shared), size[shared])
         at = place[row] + np.arange(len(row)) - np.repeat(np.cumsum(size[shared]) - size[shared], size[shared])
-        later = after_first_document(mix(hashes.view(np.uint64)[:, 0] + mix(key[row].view(np.uint64))), doc[row])
+        later = after_first_document(mix(hashes + mix(key[row].view(np.uint64))), doc[row])
         joint = np.r_[False, (row[1:] == row[:-1]) & (later[1:] == later[:-1])]
         begin = np.flatnonzero(~joint)
         end = np.r_[begin[1:], len(row)]

@@ -219,6 +219,11 @@ def later_windows(pieces: Pieces) -> np.ndarray:
         leader = rows_i[by][np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))]
         found.append(np.stack([rows_i[by][~new], np.full((~new).sum(), i), leader[~new]]))
     row, i, leader = np.concatenate(found, axis=1)
+    anchored = own.place + own.anchor
+    other = (own.doc[row] != own.doc[leader]) | (anchored[row] != anchored[leader])  # not the same place in a repeated row
+    row, i, leader = row[other], i[other], leader[other]
+    if not len(row):
+        return later
     by = np.lexsort((-i, row))
     row, i, leader = row[by], i[by], leader[by]
     begin = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(leader) != 0) | (np.diff(i) != -1)][:len(row)])
@@ -233,14 +238,14 @@ def later_windows(pieces: Pieces) -> np.ndarray:
 
 def _later_by_bytes(pieces: Pieces) -> np.ndarray:
     """The same answer from the bytes alone, for the rare batch in which two hashes collide."""
-    first: dict[bytes, tuple[int, int, int]] = {}
+    first: dict[bytes, tuple[int, int]] = {}
     entries = []
     for doc, place, size, text in zip(pieces.doc.tolist(), pieces.place.tolist(), pieces.size.tolist(), pieces.text):
         for at in range(size):
-            entry = doc, place + at, len(entries)
-            entries.append(text[at:at + WINDOW])
-            first[entries[-1]] = min(entry, first.get(entries[-1], entry))
-    return np.array([first[window][2] != number for number, window in enumerate(entries)], bool)
+            entry, window = (doc, place + at), text[at:at + WINDOW]
+            entries.append((entry, window))
+            first[window] = min(entry, first.get(window, entry))
+    return np.array([first[window] != place for place, window in entries], bool)
 
 
 def _spans(pieces: Pieces, later: np.ndarray) -> pa.RecordBatch:
@@ -322,8 +327,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     also starts earlier: in a smaller doc_id or before it in the same document.  Strings
     may overlap, never cross documents, and are judged on the input.  ``n_spans`` counts
     maximal removed runs; ``kept_sha256`` is the hash of the remaining bytes.  A null text
-    counts as empty.  doc_id must be unique; rows without one are left out; other columns
-    are ignored.
+    counts as empty.  Rows that repeat a doc_id count as one document: what all of them have at one
+    place is no repeat, so every copy keeps it.  Rows without a doc_id are left out; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
 

@@ -112,3 +112,28 @@ def test_byte_repeats_of_documents(spark, sf001):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     assert sorted(map(tuple, suffix_repeats.remove_repeats(docs).collect())) == brute_byte_repeats(rows)
     assert suffix_repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+# -- words that a polynomial hash modulo 2**64 takes for equal, and repeated rows -----------
+def patterned_words():
+    """Two made-up words of 2,048 letters that follow the Thue-Morse sequence, one with its letters exchanged."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_patterned_words_stay_apart(spark):
+    from tastegrid.llm.circulant_minhash import near_duplicates
+    one, other = patterned_words()
+    rest = " ".join(f"w{i}" for i in range(49))
+    docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, " ".join([one] * 6)), (4, " ".join([other] * 6))], DOCS)
+    assert {r.n_removed for r in recompression.remove_repeats(docs).collect()} == {0}
+    assert all(r.kept for r in near_duplicates(docs.where("doc_id > 2")).collect())
+
+
+def test_every_copy_of_a_repeated_row_keeps_its_bytes(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "before " + text), (3, text * 2), (3, text * 2)], DOCS)
+    for parts in (1, 4):
+        rows = sorted((r.doc_id, r.n_removed) for r in suffix_repeats.remove_repeats(docs.repartition(parts)).collect())
+        n = len(text)
+        assert rows == [(1, 0), (1, 0), (2, n), (3, 2 * n), (3, 2 * n)]
