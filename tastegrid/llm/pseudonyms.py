@@ -31,13 +31,17 @@ ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 N_DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+# First and last letter of further alphabets that e-mail names are written in, and a sign for each.
+OTHER_ALPHABETS = {"я": "ая", "Я": "АЯ", "é": "øÿ", "è": "àö", "É": "ØÞ", "È": "ÀÖ", "ω": "αω", "Ω": "ΣΩ", "字": "一鿿", "가": "가힣", "あ": "ぁゖ"}
+ALPHABETS = {"a": LOWER, "A": UPPER, "0": DIGITS} | {
+    sign: "".join(map(chr, range(ord(first), ord(last) + 1))) for sign, (first, last) in OTHER_ALPHABETS.items()}
 
 NUMBERS = re.compile(r"""
     (?<![\w.])(?:
       (?P<date>\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}|\d\d-\d\d-\d{4})(?:(?=T\d)|(?![\w/-]|\.\d))
     | (?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?!\w|\.\d)
     | (?: (?P<ssn>\d{3}-\d\d-\d{4})
-        | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})
+        | (?P<phone>\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})
         | (?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})
       )(?!\w|-[^\W\d])
     )""", re.VERBOSE | re.ASCII)
@@ -160,12 +164,13 @@ class Pseudonyms:
 
     def email(self, local: str) -> str:
         """Letters and digits of the local part are permuted as one number; other characters stay."""
-        sets = [next((s for s in (LOWER, UPPER, DIGITS) if c in s), "") for c in local]
+        signs = [next((sign for sign, s in ALPHABETS.items() if s[0] <= c <= s[-1]), "") for c in local]
+        sets = [ALPHABETS.get(sign, "") for sign in signs]
         size, value = 1, 0
         for c, s in zip(local, sets):
             if s:
                 size, value = size * len(s), value * len(s) + s.index(c)
-        shape = "".join("aA0"[(LOWER, UPPER, DIGITS).index(s)] if s else c for c, s in zip(local, sets))
+        shape = "".join(sign or c for c, sign in zip(local, signs))
         value = self.large("email" + shape, size, value)
         new = []
         for c, s in zip(reversed(local), reversed(sets)):

@@ -282,3 +282,12 @@ def test_every_window_begins_with_the_system_turn(system, following):
         assert [*repeated, *new][0] == turns[0] and [*repeated, *new].count(turns[0]) == 1
         if sum(t.tokens for t in [*repeated, *new]) > 100:
             assert len(new) == 1 and repeated == turns[:1 if number else 0]
+
+
+@pytest.mark.parametrize("text", ["call +12125550188 now", "to анна.К7@example.com", "to 王小明@example.com", "to zoë@example.com"])
+def test_compact_numbers_and_names_in_other_alphabets_are_replaced(text):
+    # Made-up numbers and addresses.
+    replaced, counts = pseudonyms.Pseudonyms("k").replace(text)
+    assert replaced != text and len(replaced) == len(text) and sum(counts.values()) == 1
+    secret = text.split()[1].split("@")[0]
+    assert secret not in replaced and (len(secret) < 12 or replaced.startswith("call +1"))
