@@ -122,6 +122,18 @@ def test_top_k_of_few_or_no_vectors(spark):
     two = spark.createDataFrame([(0, [1.0, -1.0]), (50, [-2.0, 0.5])], "vec_id long, embedding array<double>")
     assert sorted(tuple(r) for r in maxscore.top_k(two, two).collect()) == [(0, 1, 50, -163840), (50, 1, 0, -163840)]
     assert maxscore.top_k(two.limit(0), two.limit(0)).count() == 0
+    assert [tuple(r) for r in maxscore.top_k(two.union(two).where("vec_id = 0"), two.union(two)).collect()] == [
+        (0, 1, 50, -163840), (0, 2, 50, -163840)]
+
+
+def test_search_passes_over_vectors_outside_essential_postings():
+    rng = np.random.default_rng(5)
+    weights = np.where(rng.random((3000, 40)) < 0.1, rng.integers(-200, 200, (3000, 40)), 0).astype(float)
+    shard = maxscore.Shard(weights)
+    for query in weights[:200]:
+        rows, scores = shard.search(query, np.array([7]), 5)
+        expected = sorted((-s, i) for i, s in enumerate(weights @ query) if i != 7)[:5]
+        assert list(zip(-scores, rows)) == expected
 
 
 # -- tokens ----------------------------------------------------------------------
