@@ -28,6 +28,7 @@ RADIUS = 20
 THRESHOLD = 0.8
 BLOCK_ITEMS = 50_000
 CHUNK = 4096
+CHUNK_PAIRS = 1 << 20  # windows times items looked up at once, which bounds a task's memory
 LEAK_SCHEMA = "doc_id long, item_id long, similarity double, distance int, first_word long, n_words long"
 
 
@@ -127,8 +128,9 @@ class LeakFinder:
         start, row, sizes = start[enough], row[enough], sizes[enough]
         for size in np.unique(sizes):
             own = np.flatnonzero(sizes == size)
-            for at in range(0, len(own), CHUNK):
-                some = own[at:at + CHUNK]
+            step = max(1, min(CHUNK, CHUNK_PAIRS // len(index.prints)))
+            for at in range(0, len(own), step):
+                some = own[at:at + step]
                 prints = fingerprints(shingles[start[some][:, None] + np.arange(size)])
                 for which, item, distance in zip(*index.near(prints)):
                     yield row[some[which]], start[some[which]], item, int(distance), int(size)

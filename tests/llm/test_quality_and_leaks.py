@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tastegrid.llm import benchmark_leaks, line_crf
@@ -72,3 +73,15 @@ def test_leaks_equal_a_search_of_all_windows(spark, odd_texts):
     kept = {r.doc_id for r in benchmark_leaks.drop_leaks(df, bench).collect()}
     assert kept == {i for i, _ in docs} - {i for i, _ in expected}
     assert benchmark_leaks.find_leaks(df.limit(0), bench).count() == benchmark_leaks.find_leaks(df, bench.limit(0)).count() == 0
+
+
+def test_leaks_do_not_depend_on_how_many_pairs_are_looked_up_at_once(monkeypatch):
+    rng = random.Random(4)
+    items = [(i, " ".join(rng.choice("abcdefgh") * 3 + str(rng.randrange(99)) for _ in range(20))) for i in range(30)]
+    texts = pa.array([f"before {text} after" for _, text in items] + [None, "", items[3][1] + " and " + items[4][1]])
+    finder = benchmark_leaks.LeakFinder(items)
+    whole = list(finder.find(texts))
+    assert {(row, item) for row, item, *_ in whole} == {(i, i) for i in range(30)} | {(32, 3), (32, 4)}
+    for pairs in (1, 100):
+        monkeypatch.setattr(benchmark_leaks, "CHUNK_PAIRS", pairs)
+        assert list(finder.find(texts)) == whole
