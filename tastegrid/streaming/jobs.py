@@ -1,7 +1,8 @@
 """Runnable streaming jobs over the collected-post table of a data folder.
 
-The post table is consumed as a stream, one file per micro-batch.  Sinks
-and checkpoints live at stable places under the session's shared folder, so
+The post table is consumed as a stream.  A micro-batch takes all files that have
+arrived, up to a bound in bytes, so a backlog of many small files costs few batches.
+Sinks and checkpoints live at stable places under the session's shared folder, so
 running a job again resumes from its checkpoint instead of starting over.
 """
 
@@ -16,6 +17,7 @@ from tastegrid.plans.context import RecommenderData
 from tastegrid.streaming import posts as sp
 
 POSTS = "geo_posts.parquet"
+BYTES_PER_BATCH = 1 << 30
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +25,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{POSTS}")
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if files.getFileStatus(path).isDirectory():
-        return sp.read_post_stream(spark, f"{data_dir}/{POSTS}", files_per_trigger=1)
-    return sp.read_post_stream(spark, data_dir, POSTS, files_per_trigger=1)
+        return sp.read_post_stream(spark, f"{data_dir}/{POSTS}", bytes_per_trigger=BYTES_PER_BATCH)
+    return sp.read_post_stream(spark, data_dir, POSTS, bytes_per_trigger=BYTES_PER_BATCH)
 
 
 def _base(ctx: RecommenderData, name: str) -> str:

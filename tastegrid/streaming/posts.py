@@ -21,16 +21,23 @@ from tastegrid.functions.posts import (latitude, longitude, parse_created_at, po
 from tastegrid.sources.raw import GEO_POST_SCHEMA
 
 HOUR_MICROS = 3_600_000_000
+# Posts of a day that go to one task and file; a day with more gets several.
+POSTS_PER_FILE = 250_000
 
 
 def read_post_stream(spark: SparkSession, folder: str, file_filter: str | None = None,
-                     files_per_trigger: int | None = None) -> DataFrame:
-    """The post feed as a stream from the Parquet files in ``folder``."""
+                     files_per_trigger: int | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
+    """The post feed as a stream from the Parquet files in ``folder``.
+
+    Each micro-batch takes all files that have arrived, or as many as the given limit allows.
+    """
     reader = spark.readStream.schema(GEO_POST_SCHEMA)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -38,16 +45,20 @@ def add_new_posts(batch: DataFrame, path: str, day: str) -> list:
     """Append the batch's posts that ``path``, partitioned by ``day``, doesn't hold yet; returns the batch's days.
 
     Only the days that occur in the batch are read.  A batch that is replayed
-    after a failure finds its posts there and adds nothing.
+    after a failure finds its posts there and adds nothing.  Posts are ordered
+    by day before they are written, so a day gets few files however many tasks there are.
     """
-    batch = batch.dropDuplicates(["post_id"]).persist()
-    days = [r[0] for r in batch.select(day).distinct().collect()]
+    batch = batch.persist()
+    sizes = batch.groupBy(day).count().collect()
+    days = [r[0] for r in sizes]
     new = batch
     if _exists(batch.sparkSession, path):
         held = batch.sparkSession.read.parquet(path).where(F.col(day).isin(days)).select("post_id")
         new = batch.join(held, "post_id", "left_anti").select(batch.columns)
     if days:
-        new.write.mode("append").partitionBy(day).parquet(path)
+        files = len(days) + sum(r[1] for r in sizes) // POSTS_PER_FILE
+        new.dropDuplicates(["post_id"]).repartitionByRange(files, day, "post_id") \
+            .write.mode("append").partitionBy(day).parquet(path)
     batch.unpersist()
     return days
 

@@ -130,3 +130,31 @@ def test_live_lists_use_the_newest_hour(spark, sf001):
     expected = ranking.recommend_adjusted(users, cands, 200, 100)
     got = live.select("user_id", "rank", "business_id", "score")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def many_files(folder, n=6):
+    """A backlog of ``n`` made-up files, each with posts of the same two days."""
+    os.makedirs(folder)
+    hours = [T0 + timedelta(hours=h) for h in range(0, 40, 4)]
+    for i in range(n):
+        write_file(folder, f"f{i}", [post(100 * i + j, t, IN_GRID, t) for j, t in enumerate(hours)])
+    return 2, n * len(hours)
+
+
+def files_by_day(path):
+    return {d: len([f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet")]) for d in os.listdir(path) if "=" in d}
+
+
+def sinks_of(spark, folder):
+    from tastegrid.plans.context import RecommenderData
+
+    return f"{RecommenderData(spark, str(folder)).work_dir}/streams"
+
+
+def test_box_filter_takes_a_backlog_at_once(spark, tmp_path):
+    from tastegrid.streaming import jobs
+
+    days, n = many_files(f"{tmp_path}/geo_posts.parquet")
+    assert jobs.geo_post_stream_filter(spark, str(tmp_path)).count() == n
+    files = files_by_day(f"{sinks_of(spark, tmp_path)}/in_box_posts/out")
+    assert len(files) == days and max(files.values()) <= 2
