@@ -101,18 +101,23 @@ def on_time_posts(posts: DataFrame, grid: Grid = CITY_GRID, allowed_lateness_hou
     A post is in time when ingested_at <= window end + allowed lateness.  That depends on the
     post alone, so files may be read in any order.
     """
-    ts = parse_created_at("created_at")
-    clean = posts.withColumn("ts", ts).where(F.col("ts").isNotNull() & point_valid("coordinates"))
+    parsed = posts.withColumn("ts", parse_created_at("created_at")).where(point_valid("coordinates"))
     cell = grid_cell(latitude("coordinates"), longitude("coordinates"), grid)
-    located = clean.select("post_id", utc_hour_start("ts").alias("window_start"), cell.alias("cell"), "ingested_at")
-    deadline = F.unix_micros("window_start") + F.lit((allowed_lateness_hours + 1) * HOUR_MICROS)
-    on_time = located.where((F.col("cell") >= 0) & (F.unix_micros("ingested_at") <= deadline))
+    # The start of the oldest window that still takes posts.  Comparing ts itself with it, once,
+    # keeps the filter from parsing created_at again for every use of the window.
+    arrived = F.unix_micros("ingested_at") + F.lit(HOUR_MICROS - 1)
+    oldest = arrived - F.pmod(arrived, F.lit(HOUR_MICROS)) - F.lit((allowed_lateness_hours + 1) * HOUR_MICROS)
+    in_time = parsed.where((cell >= 0) & (F.unix_micros("ts") >= oldest))
+    on_time = in_time.select("post_id", utc_hour_start("ts").alias("window_start"), cell.alias("cell"))
     return on_time.select("post_id", "window_start", "cell", utc_date("window_start").alias("day"))
 
 
-def _write_days(df: DataFrame, path: str) -> None:
-    """Replace the days that ``df`` holds and leave all others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+def _write_days(counts: DataFrame, path: str, n_days: int) -> None:
+    """Replace the ``n_days`` days that ``counts`` holds and leave all others.
+
+    A day has at most 24 counts for each grid cell, so it goes to one task and file.
+    """
+    counts.repartition(n_days, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def update_window_counts(batch: DataFrame, path: str) -> None:
@@ -124,7 +129,8 @@ def update_window_counts(batch: DataFrame, path: str) -> None:
     days = add_new_posts(batch, f"{path}/posts", "day")
     if days:
         held = batch.sparkSession.read.parquet(f"{path}/posts").where(F.col("day").isin(days))
-        _write_days(held.groupBy("window_start", "cell", "day").agg(F.count(F.lit(1)).alias("n")), f"{path}/counts")
+        _write_days(held.groupBy("window_start", "cell", "day").agg(F.count(F.lit(1)).alias("n")),
+                    f"{path}/counts", len(days))
 
 
 def start_window_counts(posts: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -163,7 +169,7 @@ def save_finished_windows(spark: SparkSession, path: str, finished_path: str, al
         changed = closed.join(spark.read.parquet(finished_path), ["window_start", "cell", "n"], "left_anti")
     days = [r[0] for r in changed.select("day").distinct().collect()]
     if days:
-        _write_days(closed.where(F.col("day").isin(days)), finished_path)
+        _write_days(closed.where(F.col("day").isin(days)), finished_path, len(days))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -158,3 +158,13 @@ def test_box_filter_takes_a_backlog_at_once(spark, tmp_path):
     assert jobs.geo_post_stream_filter(spark, str(tmp_path)).count() == n
     files = files_by_day(f"{sinks_of(spark, tmp_path)}/in_box_posts/out")
     assert len(files) == days and max(files.values()) <= 2
+
+
+def test_window_counts_take_a_backlog_at_once(spark, tmp_path):
+    from tastegrid.streaming import jobs
+
+    days, n = many_files(f"{tmp_path}/geo_posts.parquet")
+    assert jobs.live_cell_hour_counts(spark, str(tmp_path)).groupBy().sum("n").first()[0] == n
+    base = f"{sinks_of(spark, tmp_path)}/cell_hour_windows"
+    assert len([f for f in os.listdir(f"{base}/checkpoint/commits") if f.isdigit()]) == 1
+    assert list(files_by_day(f"{base}/windows/counts").values()) == [1] * days
