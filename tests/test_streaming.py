@@ -168,3 +168,12 @@ def test_window_counts_take_a_backlog_at_once(spark, tmp_path):
     base = f"{sinks_of(spark, tmp_path)}/cell_hour_windows"
     assert len([f for f in os.listdir(f"{base}/checkpoint/commits") if f.isdigit()]) == 1
     assert list(files_by_day(f"{base}/windows/counts").values()) == [1] * days
+
+
+def test_archive_takes_a_backlog_at_once(spark, tmp_path):
+    from tastegrid.streaming import jobs
+
+    days, n = many_files(f"{tmp_path}/geo_posts.parquet")
+    assert jobs.post_archive_stream(spark, str(tmp_path)).count() == n
+    files = files_by_day(f"{sinks_of(spark, tmp_path)}/post_archive/archive")
+    assert len(files) == days and max(files.values()) <= 2
