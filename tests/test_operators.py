@@ -169,3 +169,20 @@ def test_size_check_sends_no_rows_to_one_task(spark, monkeypatch):
     df = spark.range(0, 100, 1, 4)
     monkeypatch.setattr(type(df), "limit", lambda *_: pytest.fail("a limit gathers the rows of all partitions"))
     assert has_at_most(df, 100) and not has_at_most(df, 99)
+
+
+def test_scoring_hands_on_long_results_in_portions(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from tastegrid.operators import scoring
+
+    monkeypatch.setattr(scoring, "SCORES_AT_ONCE", 20)
+    users = pd.DataFrame({"user_id": list("abcdefgh"), "sums": [np.array([i, 1]) for i in range(8)], "n": [1] * 8})
+    items = pd.DataFrame({"business_id": list("vwxyz"), "vector": [np.array([1, i]) for i in range(5)],
+                          "counts": [np.array([0, i]) for i in range(5)]})
+    hours = tuple(scoring.Variant(h, 100, h) for h in range(2))
+    lists = list(scoring._topk_block_fn(3, hours, 2, True, 2)(users, items))
+    pairs = list(scoring._pairs_block_fn(2, "sums")(users, items))
+    assert [len(p) for p in lists] == [12] * 4 and [len(p) for p in pairs] == [20] * 2
+    assert len(pd.concat(lists).drop_duplicates(["variant", "user_id", "rank"])) == 8 * 2 * 3
