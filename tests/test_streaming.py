@@ -170,6 +170,17 @@ def test_window_counts_take_a_backlog_at_once(spark, tmp_path):
     assert list(files_by_day(f"{base}/windows/counts").values()) == [1] * days
 
 
+def test_live_lists_are_ranked_once_for_a_backlog(spark, sf001, tmp_path):
+    from tastegrid.plans.context import RecommenderData
+    from tastegrid.streaming import jobs
+
+    many_files(f"{tmp_path}/geo_posts.parquet")
+    for name in ("businesses", "reviews"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    assert jobs.live_crowding_recommendations(spark, str(tmp_path)).count() > 0
+    assert len(RecommenderData(spark, str(tmp_path)).store.runs("live_recommendations")) == 1
+
+
 def test_archive_takes_a_backlog_at_once(spark, tmp_path):
     from tastegrid.streaming import jobs
 
