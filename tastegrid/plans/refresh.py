@@ -50,7 +50,7 @@ def encode(ctx: RecommenderData, run_id: str) -> DataFrame:
 def build_profiles(ctx: RecommenderData, keys: DataFrame, vectors: DataFrame, run_id: str):
     """Save in-area likes and the active users' profiles (with their integer sums)."""
     saved_likes = ctx.store.save("in_area_likes", likes.in_area_likes(ctx.reviews, keys, ctx.like_above), run_id)
-    sums = profiles.user_vector_sums(saved_likes, vectors)
+    sums = profiles.active_user_sums(saved_likes, vectors, ctx.more_than)
     saved_profiles = ctx.store.save("user_profiles", profiles.build_user_profiles(sums, ctx.more_than), run_id)
     return saved_likes, saved_profiles
 

@@ -186,3 +186,21 @@ def test_scoring_hands_on_long_results_in_portions(monkeypatch):
     pairs = list(scoring._pairs_block_fn(2, "sums")(users, items))
     assert [len(p) for p in lists] == [12] * 4 and [len(p) for p in pairs] == [20] * 2
     assert len(pd.concat(lists).drop_duplicates(["variant", "user_id", "rank"])) == 8 * 2 * 3
+
+
+def test_items_are_copied_only_for_as_many_buckets_as_keep_cores_busy(spark):
+    from tastegrid.operators.scoring import _blocks
+    users, items = spark.range(8).selectExpr("string(id) AS user_id"), spark.range(40).selectExpr("string(id) AS business_id")
+    cores = spark.sparkContext.defaultParallelism
+    _, copies, buckets, blocks = _blocks(users, items, 4000, 4 * cores * 1000, 8192, 1000, 200)
+    assert blocks == 4 * cores and buckets == 1 and copies.count() == 40
+
+
+def test_sums_of_active_users_leave_out_no_like(spark):
+    rows = [("u", b) for b in "aabc"] + [("v", "a"), ("v", "b"), ("v", "x"), ("v", "x")] + [("w", "c")] * 3
+    likes = spark.createDataFrame(rows, "user_id string, business_id string")
+    vectors = spark.createDataFrame([("a", [1, 0]), ("b", [1, 1]), ("c", [0, 1])], "business_id string, vector array<int>")
+    every = profiles.user_vector_sums(likes, vectors).where("n > 2")
+    active = profiles.active_user_sums(likes, vectors, 2)
+    assert sorted(map(tuple, active.collect())) == sorted(map(tuple, every.collect()))
+    assert {r.user_id: r.n for r in active.collect()} == {"u": 4, "w": 3}
