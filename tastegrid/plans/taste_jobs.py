@@ -59,7 +59,8 @@ def feature_star_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def also_liked_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten restaurants that those who like a restaurant also like most."""
-    return companions.also_liked(RecommenderData(spark, data_dir).likes)
+    ctx = RecommenderData(spark, data_dir)
+    return companions.also_liked(ctx.likes, checkpoint=ctx.cut)
 
 
 def recommend_from_friends(spark: SparkSession, data_dir: str) -> DataFrame:

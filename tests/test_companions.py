@@ -110,3 +110,22 @@ def test_error_bars_lie_between_the_allowed_quantiles(spark):
     row = evaluation.recall_error_bars(recalls(spark, values)).first()
     at = lambda q: every[int(q * len(every))]
     assert at(0.01) <= row.low <= at(0.05) and at(0.95) <= row.high <= at(0.99)
+
+
+def test_pairs_of_likes_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(companions, "LIKES_PER_TASK", 100)
+    rng = random.Random(6)
+    lists = {f"u{u}": rng.sample(range(150), size) for u, size in enumerate([140, 90, 30, 9, 2, 2, 1])}
+    likes = spark.createDataFrame([(u, f"b{b}") for u, some in lists.items() for b in some], "user_id string, business_id string")
+    found = companions.also_liked(likes, k=4)
+    grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert not any("other_id" in line for line in grouped)
+    weights = {}
+    for some in lists.values():
+        for a in some:
+            for b in set(some) - {a}:
+                users, weight = weights.setdefault(f"b{a}", {}).get(f"b{b}", (0, 0))
+                weights[f"b{a}"][f"b{b}"] = users + 1, weight + 1 / (len(some) - 1)
+    expected = {(a, rank, b, n, round(w, 9)) for a, others in weights.items() for rank, (b, (n, w)) in
+                enumerate(sorted(others.items(), key=lambda x: (-round(x[1][1], 10), x[0]))[:4], 1)}
+    assert {(*r[:4], round(r[4], 9)) for r in found.collect()} == expected
