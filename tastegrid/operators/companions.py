recommend_from_friends: shuffle the votes once, by user

Symptom: the job wrote and read 143 MB of shuffle data for 0.09 GB of input.
Evidence: half of it was votes, shuffled once by user and restaurant to count them (41 MB) and again by user to rank them (30 MB).
Fix: votes are shuffled by user only, then counted and ranked in the same tasks; counting in a window sorts them instead of building two hash tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 327 -> 345 s, shuffle 1.67 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1067 -> 958 s, shuffle 9.90 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 369 -> 470 MB; with hot keys, at 1 GB of input CPU 365 -> 314 s, shuffle 1.36 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 256 -> 185 MB.

@@ -100,11 +100,18 @@ def liked_by_friends(friends: DataFrame, likes: DataFrame, k: int = 200) -> Data
 
     Ties go by business_id.  A friend's likes travel as one list, copied to a few salted keys,
     so a person with very many friends doesn't fill one task.
+
+    Votes are shuffled once, by user, and then counted and ranked where they lie.  No user has more
+    votes than there are likes.  Counting in a window sorts the votes, which takes less memory here than
+    the two hash tables of a ``groupBy``.
     """
     lists = likes.groupBy(F.col("user_id").alias("friend_id")).agg(F.collect_set("business_id").alias("liked"))
     lists = lists.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = friends.withColumn("salt", F.pmod(F.hash("user_id"), F.lit(SALTS)))
     votes = (salted.join(lists, ["friend_id", "salt"]).select("user_id", F.explode("liked").alias("business_id"))
-             .groupBy("user_id", "business_id").agg(F.count("*").alias("friends")))
+             .repartition("user_id"))
+    pair = Window.partitionBy("user_id", "business_id").orderBy("business_id")
+    every = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = votes.select("*", F.count("*").over(every).alias("friends"), F.row_number().over(pair).alias("vote")).where("vote = 1")
     best = Window.partitionBy("user_id").orderBy(F.desc("friends"), "business_id")
-    return votes.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "business_id", "friends")
+    return counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "business_id", "friends")

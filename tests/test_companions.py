@@ -1,6 +1,8 @@
 """Lists from other people's likes, varied lists, feature effects and error bars."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,6 +38,22 @@ def test_friends_likes_are_counted_once_each(spark):
     assert [tuple(r) for r in found] == [("u", 1, "b", 2), ("u", 2, "a", 1)]
 
 
+def test_friends_votes_are_shuffled_once_by_user(spark):
+    rng = random.Random(7)
+    people, places = [f"p{n}" for n in range(30)] + [None], [f"b{n}" for n in range(12)] + [None]
+    # Everyone names p0; some rows lack a person or a restaurant, and some likes come twice.
+    named = {(u, rng.choice(people)) for u in people for _ in range(6)} | {(u, "p0") for u in people}
+    liked = [(rng.choice(people), rng.choice(places)) for _ in range(150)] + [("p0", b) for b in places]
+    found = companions.liked_by_friends(spark.createDataFrame(sorted(named, key=str), "user_id string, friend_id string"),
+                                        spark.createDataFrame(liked + liked[:40], "user_id string, business_id string"), k=5)
+    votes = Counter((u, b) for u, f in named for g, b in set(liked) if f is not None and f == g and b is not None)
+    expected = [(u, rank, b, n) for u in people for rank, (n, b) in
+                enumerate(sorted(((n, b) for (v, b), n in votes.items() if v == u), key=lambda x: (-x[0], x[1]))[:5], 1)]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*business_id", plan)
+
+
 def plain_order(rows):
     """rows: (rank, score, set of slots) in rank order; returns ranks in the new order with their likeness."""
     low, high = min(r[1] for r in rows), max(r[1] for r in rows)
