recommend_from_friends: copy friends' likes to four keys instead of eight

Symptom: the job wrote and read 104 MB of shuffle data for 0.09 GB of input.
Evidence: 27 MB of it was copies of likes, eight for each person, made only for the few whom very many name as a friend.
Fix: four copies; the joining tasks no longer count votes, so they can take larger shares, and adaptive execution still splits those that are too large.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 327 -> 345 s, shuffle 1.67 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1067 -> 958 s, shuffle 9.90 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 369 -> 470 MB; with hot keys, at 1 GB of input CPU 365 -> 314 s, shuffle 1.36 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 256 -> 185 MB.

@@ -24,7 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # bounds how often a user's list is copied.
 LIKES_PER_TASK = 10_000
 MOST_BLOCKS = 64
-SALTS = 8
+# Copies of each friend's likes.  All are shuffled, and adaptive execution splits what is still too large.
+SALTS = 4
 
 
 def _companions(lists: pa.ListArray, block: int, blocks: int, k: int) -> pa.Table:
